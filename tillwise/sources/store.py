@@ -1,0 +1,110 @@
+"""A folder of Parquet tables with create-if-absent loads and checked replacement.
+
+Tables live at `<root>/<name>` on any Hadoop-compatible file system. A table is
+written under a staging name first and renamed into place only once complete,
+so a reader never sees a half-written table and a stopped job leaves either
+the old table or the new one.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class TableStore:
+    """Named Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return bool(self._fs.exists(self._Path(self.path(name))))
+
+    def names(self, prefix: str = "") -> list[str]:
+        """Published tables whose name starts with `prefix`, sorted."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix) and not name.startswith("_"):
+                out.append(name)
+        return sorted(out)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def _rename(self, src: str, dst: str) -> None:
+        if not self._fs.rename(self._Path(src), self._Path(dst)):
+            raise RuntimeError(f"could not rename {src} to {dst}")
+
+    def _drop_path(self, path: str) -> None:
+        self._fs.delete(self._Path(path), True)
+
+    def _staging(self, name: str) -> str:
+        return f"{self.root}/_staging_{name}_{uuid.uuid4().hex[:8]}"
+
+    def stage(self, df: DataFrame, name: str) -> str:
+        """Write a DataFrame to a fresh staging folder and return its path."""
+        staging = self._staging(name)
+        df.write.mode("errorifexists").parquet(staging)
+        return staging
+
+    def create_if_absent(self, df: DataFrame, name: str) -> bool:
+        """Write a table unless it already exists; True when written.
+
+        The write goes to staging and is renamed into place, so a stop in the
+        middle leaves no table and a rerun writes it again.
+        """
+        if self.exists(name):
+            return False
+        staging = self.stage(df, name)
+        if self.exists(name):
+            self._drop_path(staging)
+            return False
+        self._fs.mkdirs(self._Path(self.root))
+        self._rename(staging, self.path(name))
+        return True
+
+    def snapshot(self, name: str, copy_name: str) -> None:
+        """Copy a table to `copy_name` (replacing an older copy)."""
+        if self.exists(copy_name):
+            self._drop_path(self.path(copy_name))
+        staging = self.stage(self.read(name), copy_name)
+        self._rename(staging, self.path(copy_name))
+
+    def drop(self, name: str) -> None:
+        if self.exists(name):
+            self._drop_path(self.path(name))
+
+    def publish(self, df: DataFrame, name: str, check=None) -> None:
+        """Replace table `name` by `df` through a staging table and an optional check.
+
+        `check(staged_df)` may raise to abort; the original table then stays as
+        it was and the staging folder is removed. On success the old table is
+        moved aside, the staging table renamed in, and the old one dropped.
+        """
+        staging = self.stage(df, name)
+        try:
+            if check is not None:
+                check(self.spark.read.parquet(staging))
+        except Exception:
+            self._drop_path(staging)
+            raise
+        target = self.path(name)
+        aside = f"{self.root}/_old_{name}_{uuid.uuid4().hex[:8]}"
+        if self.exists(name):
+            self._rename(target, aside)
+        self._rename(staging, target)
+        if self._fs.exists(self._Path(aside)):
+            self._drop_path(aside)
