@@ -134,51 +134,79 @@ _CHANGE_SCHEMA = T.StructType(
         T.StructField("_sign", T.IntegerType()),
     ]
 )
-_STATE_SCHEMA = T.StructType([T.StructField("times", T.ArrayType(T.LongType()))])
+# State of one hash bucket: its distinct (keys, time) rows as parallel arrays.
+_STATE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.ArrayType(f.dataType)) for f in _CHANGE_SCHEMA.fields if f.name != "_sign"]
+)
+_STATE_COLS = [f.name for f in _STATE_SCHEMA.fields]
 
 
-def _kept(times: np.ndarray, tol: int) -> set:
-    """Distinct sorted times whose successor is more than `tol` later, plus the last."""
-    if times.size == 0:
+def _kept_pairs(rows: pd.DataFrame, tol: int) -> set:
+    """(group, time) of the kept rows: distinct times whose successor in the
+    same group is more than `tol` later, and each group's last time."""
+    if rows.empty:
         return set()
-    nxt = np.append(times[1:], np.iinfo(np.int64).max)
-    return set(times[(nxt - times) > tol].tolist())
+    d = rows.drop_duplicates(["_g", "_us"]).sort_values(["_g", "_us"])
+    nxt = d.groupby("_g", sort=False)["_us"].shift(-1)
+    keep = nxt.isna() | ((nxt - d["_us"]) > tol)
+    return set(zip(d["_g"][keep].tolist(), d["_us"][keep].tolist()))
 
 
 def _dedupe_state(tol: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = np.array(state.get[0], dtype=np.int64) if state.exists else np.array([], dtype=np.int64)
-        new_times = []
-        untimed = 0
-        for pdf in batches:
-            us = pdf["_us"]
-            untimed += int(us.isna().sum())
-            new_times.append(us.dropna().astype("int64").to_numpy())
-        merged = np.unique(np.concatenate([old] + new_times)) if new_times else old
-        before, after = _kept(old, tol), _kept(merged, tol)
-        changes = [(t, 1) for t in sorted(after - before)] + [(t, -1) for t in sorted(before - after)]
-        state.update((merged.tolist(),))
-        rows = [(*key, int(t), s) for t, s in changes] + [(*key, None, 1)] * untimed
-        if rows:
-            out = pd.DataFrame(rows, columns=[f.name for f in _CHANGE_SCHEMA.fields])
-            yield out.astype({"product_id": "Int64", "user_id": "Int64", "_us": "Int64", "_sign": "int32"})
+        if state.exists:
+            old = pd.DataFrame({c: list(v) for c, v in zip(_STATE_COLS, state.get)})
+        else:
+            old = pd.DataFrame({c: [] for c in _STATE_COLS})
+        new = pd.concat(list(batches), ignore_index=True)[_STATE_COLS]
+        untimed = new[new["_us"].isna()]
+        new = new[new["_us"].notna()]
+        allr = pd.concat([old.assign(_new=False), new.assign(_new=True)], ignore_index=True)
+        allr = allr.astype({"product_id": "Int64", "user_id": "Int64", "_us": "Int64", "price": "float64"})
+        out = [untimed.assign(_sign=1)] if len(untimed) else []
+        if len(allr):
+            allr["_g"] = allr.groupby(EVENT_KEYS, dropna=False, sort=False).ngroup()
+            touched = allr.loc[allr["_new"], "_g"].unique()
+            sub = allr[allr["_g"].isin(touched)]
+            before = _kept_pairs(sub[~sub["_new"]], tol)
+            after = _kept_pairs(sub, tol)
+            firsts = sub.drop_duplicates("_g").set_index("_g")[EVENT_KEYS]
+            for pairs, sign in ((after - before, 1), (before - after, -1)):
+                if pairs:
+                    g, t = zip(*sorted(pairs))
+                    rows = firsts.loc[list(g)].reset_index(drop=True)
+                    rows["_us"] = list(t)
+                    out.append(rows.assign(_sign=sign))
+            merged = allr.drop_duplicates(EVENT_KEYS + ["_us"])
+            state.update(tuple(merged[c].astype(object).where(merged[c].notna(), None).tolist() for c in _STATE_COLS))
+        for part in out:
+            if len(part):
+                part = part[[f.name for f in _CHANGE_SCHEMA.fields]]
+                yield part.astype({"product_id": "Int64", "user_id": "Int64", "_us": "Int64", "_sign": "int32"})
 
     return step
 
 
-def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0) -> DataFrame:
+def run_dedupe_events(
+    spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0, buckets: int = 64
+) -> DataFrame:
     """Remove repeats and server-lag copies from arriving fact rows, late rows included.
 
-    The state of each group of identical events is its sorted distinct times.
-    When a micro-batch adds times to a group, the rows whose kept status
-    changes are appended to a changelog (+1 kept, -1 no longer kept, because
-    a late row arrived within the tolerance after it). The changelog sink
-    commits each micro-batch once; the current result is its net content.
-    Rows without a time are always kept and logged as +1.
+    Rows are spread over `buckets` hash buckets of their repeat keys; the
+    state of a bucket is the distinct (keys, time) rows seen so far. When a
+    micro-batch adds times, the rows whose kept status changes are appended
+    to a changelog (+1 kept, -1 no longer kept, because a late row arrived
+    within the tolerance after it). The changelog sink commits each
+    micro-batch once and the current result is its net content. Rows without
+    a time are always kept and logged as +1.
     """
     tol = int(round(tolerance_seconds * 1_000_000))
-    rows = monthly_rows(event_file_stream(spark, landing_dir)).select(*EVENT_KEYS, F.unix_micros("event_time").alias("_us"))
-    changes = rows.groupBy(*EVENT_KEYS).applyInPandasWithState(
+    rows = monthly_rows(event_file_stream(spark, landing_dir)).select(
+        *EVENT_KEYS,
+        F.unix_micros("event_time").alias("_us"),
+        F.pmod(F.xxhash64(*EVENT_KEYS), F.lit(buckets)).alias("_bucket"),
+    )
+    changes = rows.groupBy("_bucket").applyInPandasWithState(
         _dedupe_state(tol), _CHANGE_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout"
     )
     _run(changes.writeStream.format("parquet").option("path", f"{work_dir}/changes").outputMode("append"), f"{work_dir}/_checkpoint_dedupe")
