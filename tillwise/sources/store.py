@@ -77,13 +77,14 @@ class TableStore:
         return True
 
     def snapshot(self, name: str, copy_name: str) -> None:
-        """Copy a table to `copy_name` (replacing an older copy)."""
+        """Copy a table to a new table `copy_name` (which must not exist)."""
         if self.exists(copy_name):
-            self._drop_path(self.path(copy_name))
+            raise FileExistsError(self.path(copy_name))
         staging = self.stage(self.read(name), copy_name)
         self._rename(staging, self.path(copy_name))
 
-    def drop(self, name: str) -> None:
+    def drop_own(self, name: str) -> None:
+        """Remove a table this job created earlier in the same run (such as its backup)."""
         if self.exists(name):
             self._drop_path(self.path(name))
 
@@ -91,8 +92,9 @@ class TableStore:
         """Replace table `name` by `df` through a staging table and an optional check.
 
         `check(staged_df)` may raise to abort; the original table then stays as
-        it was and the staging folder is removed. On success the old table is
-        moved aside, the staging table renamed in, and the old one dropped.
+        it was and the staging folder (written by this call) is removed. On
+        success the old table is renamed to `_old_<name>_<id>`, where it is kept
+        as the previous version, and the staging table is renamed in.
         """
         staging = self.stage(df, name)
         try:
@@ -106,5 +108,3 @@ class TableStore:
         if self.exists(name):
             self._rename(target, aside)
         self._rename(staging, target)
-        if self._fs.exists(self._Path(aside)):
-            self._drop_path(aside)
