@@ -1,0 +1,28 @@
+"""Words and word shingles of UTF-8 text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+
+
+def byte_texts(column: pa.Array) -> Iterator[bytes]:
+    """A text column as bytes, one at a time; NULL as empty."""
+    for value in column.cast(pa.large_binary()):
+        yield value.as_py() or b""
+
+
+def shingles(text: bytes, width: int) -> list[bytes]:
+    """Runs of `width` words joined by one space; shorter texts give one run, empty ones none.
+
+    Words are split at the six ASCII blanks, which is what bytes.split() does.
+    """
+    words = text.split()
+    if len(words) <= width:
+        return [b" ".join(words)] if words else []
+    joined = b" ".join(words)
+    ends = list(accumulate(map(len, words), lambda end, n: end + 1 + n))
+    starts = [0, *[end + 1 for end in ends]]
+    return [joined[a:b] for a, b in zip(starts, ends[width - 1 :])]
