@@ -17,11 +17,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwise.llm.graph import components
 from tillwise.llm.rows import saved, table
-from tillwise.llm.shingles import byte_texts, shingles
+from tillwise.llm.texts import add_columns, shingles
 
 SEED = 42
 CHUNK = 1 << 16
@@ -82,14 +81,8 @@ def shard_links(members: Iterable[int], radius: int) -> Iterator[tuple[int, int]
         tree.add(value)
 
 
-def _fingerprints(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.array([fingerprint(x, width) for x in byte_texts(batch.column(1))], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=[id_col, "fingerprint"])
-
-    rows = docs.select(id_col, text_col)
-    return rows.mapInArrow(run, T.StructType([rows.schema[0], T.StructField("fingerprint", T.LongType())]))
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
@@ -102,8 +95,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     n = max_bits + 4
     blocks = [sum(1 << bit for bit in range(64 * i // n, 64 * (i + 1) // n)) for i in range(n)]
     masks = [(1 << 64) - 1 - sum(left_out) for left_out in combinations(blocks, max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    shard = F.posexplode(F.transform(F.array(*map(F.lit, signed)), lambda m: F.col("fingerprint").bitwiseAND(m)))
+    shard = F.posexplode(F.transform(F.array(*[F.lit(_signed(m)) for m in masks]), lambda m: F.col("fingerprint").bitwiseAND(m)))
     members = (
         fingerprints.select("fingerprint", shard.alias("mask", "bits"))
         .groupBy("mask", "bits").agg(F.collect_list("fingerprint").alias("members"))
@@ -126,7 +118,10 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     than `width` words count as one shingle. Repeated rows keep their own row; a NULL
     id is never a component's id unless the component has no other.
     """
-    docs = saved(_fingerprints(docs, id_col, text_col, width), "simhash-fingerprints")
+    found = add_columns(
+        docs, text_col, "fingerprint long", lambda: lambda text: (_signed(fingerprint(text, width)),), keep=[id_col], binary=True
+    )
+    docs = saved(found, "simhash-fingerprints")
     distinct = saved(docs.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "simhash-distinct")
     roots = components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
