@@ -91,8 +91,10 @@ class Profiles:
         return self.langs[best], 1.0 - float(away[best]) / (self.size * len(grams))
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None) -> DataFrame:
-    """Adds lang_pred and score (0 to 1) from the text alone.
+def identify(
+    docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None, to: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Adds the language and its score (0 to 1), judged by the text alone.
 
     Texts that are NULL or have no letter are `und` with score 0, and so are all
     texts when no language was learned. Ties go to the first language by name.
@@ -101,7 +103,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] |
     def prepare():
         return Profiles(profiles).closest
 
-    return add_columns(docs, "text", "lang_pred string, score double", prepare, keep)
+    return add_columns(docs, "text", f"{to[0]} string, {to[1]} double", prepare, keep)
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
