@@ -39,7 +39,8 @@ def _propagate(linked: DataFrame, shards: int, capacity: float, rounds: int) ->
         best = held.groupBy("group_key").agg(
             F.max_by("shard", F.struct("held", F.xxhash64("group_key", "shard"))).alias("best")
         )
-        asking = saved(linked.join(best, "group_key"), "shard-moves")
+        # Written first, so that Spark may split a large group's rows in the join.
+        asking = saved(linked.join(saved(best, "shard-best"), "group_key"), "shard-moves")
         flows = asking.groupBy("shard", "best").agg(F.sum("size").alias("size")).collect()  # shards^2 rows
         sizes = [sum(r["size"] for r in flows if r.shard == s) for s in range(shards)]
         moves = {(r.shard, r.best): r["size"] for r in flows if r.shard != r.best}
@@ -84,19 +85,18 @@ def balanced_shards(
     capacity, mean = (total[0] or 0) / shards, (total[0] or 0) / max(1, total[1])
 
     groups = rows.where("group_key IS NOT NULL").groupBy("group_key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("group_size"))
+    groups = saved(groups.where("n > 1").drop("n"), "shard-groups")
+    rows = saved(rows.join(groups, "group_key", "left"), "shard-rows")
     drawn = F.when(F.col("group_size") > capacity * WHOLE_GROUP_SHARE, unit_hash(id_col, "group_key")).otherwise(unit_hash("group_key"))
-    linked = (
-        rows.join(groups.where("n > 1"), "group_key")
-        .withColumns({"draw": drawn, "shard": F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")})
-        .drop("n", "group_size")
-    )
+    start = F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")
+    linked = rows.where("group_size IS NOT NULL").withColumns({"draw": drawn, "shard": start}).drop("group_size")
     linked = saved(_propagate(linked, shards, capacity, rounds), "shard-linked")
     sizes = _sizes(linked, shards)
 
     # What overfull shards hold too much joins the documents without neighbours.
     surplus = F.array(*[F.lit(max(0.0, 1 - capacity / s) if s else 0.0) for s in sizes])[F.col("shard")]
     released = unit_hash("draw", F.lit("release")) < surplus
-    single = rows.join(groups.where("n > 1"), "group_key", "left_anti").withColumn("draw", unit_hash(id_col, "group_key"))
+    single = rows.where("group_size IS NULL").drop("group_size").withColumn("draw", unit_hash(id_col, "group_key"))
     pool = saved(linked.where(released).drop("shard").unionByName(single), "shard-pool")
     placed = linked.where(~released)
     # Large documents first: the small ones then even out what is left.
