@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import micros_of, rounded_age_months, with_calendar_age
-from tillwise.operators import classifiers, evaluation, features, items, linalg, neighbours, sales, stats
+from tillwise.operators import classifiers, evaluation, features, items, linalg, neighbours, sales, segments, stats
+from tillwise.operators.rfm import rfm_features
 from tillwise.operators.events import dedupe_events
 from tillwise.schemas import EVENT_SCHEMA, FEATURES
 
@@ -155,6 +156,17 @@ def test_pairwise_correlation_matches_numpy(spark):
     assert r == pytest.approx(np.corrcoef(x.T), abs=1e-9)
 
 
+def test_correlation_of_columns_of_very_different_scale(spark):
+    rng = np.random.default_rng(8)
+    a = rng.normal(size=300)
+    rows = [(float(v * 1e-3), float((v + e) * 1e6), 0.1) for v, e in zip(a, rng.normal(size=300) * 0.1)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    r = linalg.correlation_matrix(df, ["a", "b", "c"])
+    x = np.array(rows)
+    assert r[0, 1] == pytest.approx(np.corrcoef(x[:, 0], x[:, 1])[0, 1], abs=1e-9)
+    assert np.isnan(r[0, 2]) and np.isnan(r[2, 1])
+
+
 def test_exact_knn_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     train = rng.normal(size=(400, 5))
@@ -166,7 +178,7 @@ def test_exact_knn_matches_brute_force(spark):
         "row_id long, label string, " + ", ".join(f"{c} double" for c in cols),
     )
     qdf = spark.createDataFrame([(int(i), *map(float, r)) for i, r in enumerate(queries)], "row_id long, " + ", ".join(f"{c} double" for c in cols))
-    nn = neighbours.nearest_neighbours(tdf, qdf, cols, 7, n_pivots=9, block_rows=40)
+    nn = neighbours.nearest_neighbours(tdf, qdf, cols, 7, block_rows=40)
     got = {}
     for r in nn.collect():
         got.setdefault(r.row_id, []).append((r.rank, r.neighbour_id))
@@ -174,6 +186,21 @@ def test_exact_knn_matches_brute_force(spark):
         d = ((train - queries[q]) ** 2).sum(axis=1)
         want = sorted(range(len(train)), key=lambda i: (d[i], i))[:7]
         assert [t for _, t in sorted(got[q])] == want
+    assert neighbours.nearest_neighbours(tdf.limit(0), qdf, cols, 7).count() == 0
+    near = neighbours.nearest_neighbours(tdf, qdf, cols, 7, probes=8, block_rows=40)
+    found = {(r.row_id, r.neighbour_id) for r in near.collect()}
+    assert len(found) == 7 * len(queries)
+    assert len(found & {(q, t) for q, ranked in got.items() for _, t in ranked}) >= 0.8 * len(found)
+
+
+def test_knn_ties_and_missing_values(spark):
+    names = ", ".join(f"{c} double" for c in FEATURES)
+    rows = [(i, "Raider" if i < 4 else "Vanguard", *[float(i // 4)] * 30) for i in range(12)]
+    train = spark.createDataFrame(rows, f"row_id long, faction string, {names}")
+    score = spark.createDataFrame([(1, *[0.0] * 30), (2, *[2.0] * 30), (3, None, *[0.0] * 29)], f"row_id long, {names}")
+    got = {r.row_id: r.prediction for r in classifiers.knn_predict(train, score).collect()}
+    assert got == {1: "Raider", 2: "Vanguard", 3: None}
+    assert {r.prediction for r in classifiers.knn_predict(train.limit(0), score).collect()} == {None}
 
 
 def test_knn_vote_tie_goes_to_first_class(spark):
@@ -232,3 +259,20 @@ def test_tree_learns_training_rows(spark):
     pred = classifiers.tree_predict(df, df.drop("faction"))
     hits = pred.join(df.select("row_id", "faction"), "row_id").where(F.col("prediction") == F.col("faction")).count()
     assert hits >= 0.95 * 400
+
+
+def test_untimed_buyers_have_no_age_and_no_segment(spark):
+    # made-up purchases: buyer 3 has only untimed ones
+    rows = [("purchase", u, 10.0 * u, dt.datetime(2023, 1, u)) for u in range(1, 13) if u != 3] + [("purchase", 3, 5.0, None)] * 2
+    events = spark.createDataFrame(rows, "event_type string, user_id long, price double, event_time timestamp")
+    rfm = rfm_features(events)
+    got = {r.user_id: r for r in rfm.collect()}
+    assert (got[3].last_purchase, got[3].first_purchase, got[3].frequency) == (None, None, 1.0)
+    assert got[1].last_purchase is not None
+    assert {r.user_id for r in segments.segment_buyers(rfm).collect()} == set(range(1, 13)) - {3}
+
+
+def test_unsettled_centres_raise(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(50)], "x double")
+    with pytest.raises(RuntimeError):
+        segments.lloyd_to_fixed_point(df, ["x"], [[0.0], [1.0]], max_iter=1)

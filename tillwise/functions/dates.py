@@ -69,64 +69,14 @@ def utc_timestamp(moment: str) -> Column:
     return F.timestamp_micros(F.lit(micros_of(moment)))
 
 
-def _month_parts(us: Column):
-    d = F.date_from_unix_date(floor_div(us, MICROS_PER_DAY).cast("int"))
-    into_month = us - F.unix_date(F.trunc(d, "month")).cast("long") * F.lit(MICROS_PER_DAY)
-    return F.year(d), F.month(d), into_month, F.dayofmonth(F.last_day(d))
-
-
-def calendar_age_micros(ts, anchor_micros: int) -> Column:
-    """Calendar age between a timestamp and an anchor, as microseconds.
-
-    Whole calendar months m from the earlier to the later moment plus a
-    remainder r (a borrowed month has the length of the earlier moment's month);
-    the age is 365.25 days per 12 months, 30 days per further month, plus r.
-    It is negative when the timestamp is after the anchor.
-    """
-    t = utc_micros(ts)
-    a = F.lit(anchor_micros)
-    lo = F.least(t, a)
-    hi = F.greatest(t, a)
-    y_lo, m_lo, r_lo, days_lo = _month_parts(lo)
-    y_hi, m_hi, r_hi, _ = _month_parts(hi)
-    months = (y_hi - y_lo) * 12 + (m_hi - m_lo)
-    rest = r_hi - r_lo
-    borrow = rest < 0
-    months = F.when(borrow, months - 1).otherwise(months).cast("long")
-    rest = F.when(borrow, rest + days_lo.cast("long") * F.lit(MICROS_PER_DAY)).otherwise(rest)
-    age = (
-        F.floor(months / 12).cast("long") * F.lit(MICROS_PER_AGE_YEAR)
-        + F.pmod(months, F.lit(12)).cast("long") * F.lit(MICROS_PER_AGE_MONTH)
-        + rest
-    )
-    return F.when(t > a, -age).otherwise(age)
-
-
-def age_months(ts, anchor_micros: int) -> Column:
-    """Unrounded calendar age in months (30-day months)."""
-    return calendar_age_micros(ts, anchor_micros) / F.lit(float(MICROS_PER_AGE_MONTH))
-
-
-def age_months_rounded(ts, anchor_micros: int) -> Column:
-    """Calendar age in months as decimal(10,2), rounded half away from zero.
-
-    Rounding is done in integer microseconds, so exact ties (one year is 12.175
-    months) round the same way on every engine.
-    """
-    age = calendar_age_micros(ts, anchor_micros)
-    hundredths = F.signum(age).cast("long") * floor_div(
-        F.abs(age) + F.lit(HALF_HUNDREDTH_MONTH), MICROS_PER_HUNDREDTH_MONTH
-    )
-    return (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
-
-
 def with_calendar_age(df, ts_col: str, anchor_micros: int, out_col: str):
     """Add `out_col` = calendar age of `ts_col` to the anchor in microseconds.
 
-    The rule of `calendar_age_micros` written with the session's calendar
-    functions, which must run in UTC (`tillwise.session.use_utc`). It is much
-    smaller as generated code, which matters when several ages are computed
-    on the output of an aggregation.
+    Whole calendar months from the earlier to the later moment plus a remainder (a
+    borrowed month has the length of the earlier moment's month); the age is 365.25
+    days per 12 months, 30 days per further month, plus the remainder. It is negative
+    after the anchor and NULL without a time. Uses the session's calendar functions,
+    which must run in UTC (`tillwise.session.use_utc`).
     """
     p = f"_{out_col}"
     ts = F.col(ts_col)
@@ -150,7 +100,7 @@ def with_calendar_age(df, ts_col: str, anchor_micros: int, out_col: str):
         + F.pmod(m2, F.lit(12)).cast("long") * F.lit(MICROS_PER_AGE_MONTH)
         + r2
     )
-    df = df.withColumn(out_col, F.when(ts > anchor, -age).otherwise(age))
+    df = df.withColumn(out_col, F.when(ts > anchor, -age).when(ts.isNotNull(), age))
     return df.drop(f"{p}_lo", f"{p}_hi", f"{p}_m", f"{p}_r", f"{p}_m2", f"{p}_r2")
 
 

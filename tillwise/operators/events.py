@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MICROS_PER_SECOND, floor_div, utc_timestamp
-from tillwise.schemas import EVENT_COLUMNS, EVENT_KEYS
+from tillwise.schemas import EVENT_KEYS
 
 PURCHASE = "purchase"
 CART = "cart"
@@ -33,12 +33,11 @@ def dedupe_events(
     is more than `tolerance_seconds` later; the last row of every burst
     survives. Exact copies collapse to one row.
 
-    Plan: timed rows are hash-partitioned once by (keys, time bucket), so a key
-    group holding a large share of all rows is still spread over many tasks.
-    Within a bucket the next time comes from `lead`; for the last time of a
-    bucket it is the first time of the following bucket, found with a
-    one-row-per-bucket equi-join. The bucket must be wider than the tolerance.
-    Rows without a time pass through untouched.
+    Timed rows are grouped once by (keys, time bucket), where partial aggregation
+    merges repeats before the shuffle and a key with a large share of all rows is
+    still spread over many tasks. Times within the tolerance after a bucket's start
+    are also offered to the bucket before, whose last time may have its successor
+    there. Rows without a time pass through untouched.
     """
     keys = list(keys)
     tol = int(round(tolerance_seconds * MICROS_PER_SECOND))
@@ -50,27 +49,23 @@ def dedupe_events(
     untimed = events.where(F.col(time_col).isNull())
 
     us = F.unix_micros(F.col(time_col))
-    timed = (
+    bucket = floor_div(us, width)
+    own = F.struct(bucket.alias("bucket"), us.alias("us"), F.lit(None).cast("long").alias("later"))
+    offered = F.struct((bucket - 1).alias("bucket"), F.lit(None).cast("long").alias("us"), us.alias("later"))
+    places = F.when(us - bucket * width <= tol, F.array(own, offered)).otherwise(F.array(own))
+    times = (
         events.where(F.col(time_col).isNotNull())
-        .select(*keys, F.col(time_col), us.alias("_us"), floor_div(us, width).alias("_bucket"))
-        .repartition(*[F.col(k) for k in keys], F.col("_bucket"))
-        .distinct()
+        .select(*keys, F.inline(places))
+        .groupBy(*keys, "bucket")
+        .agg(F.array_sort(F.collect_set("us")).alias("_times"), F.min("later").alias("_later"))
     )
-    w = Window.partitionBy(*keys, "_bucket").orderBy("_us")
-    with_next = timed.withColumn("_next", F.lead("_us").over(w))
-
-    inner_kept = with_next.where(F.col("_next").isNotNull() & (F.col("_next") - F.col("_us") > tol))
-
-    # The first time of every bucket, offered to the bucket before it.
-    firsts = timed.groupBy(*keys, "_bucket").agg(F.min("_us").alias("_first"))
-    firsts = firsts.select(*[F.col(k).alias(f"_n_{k}") for k in keys], (F.col("_bucket") - 1).alias("_n_bucket"), "_first")
-    lasts = with_next.where(F.col("_next").isNull())
-    cond = [lasts[k].eqNullSafe(firsts[f"_n_{k}"]) for k in keys] + [lasts["_bucket"] == firsts["_n_bucket"]]
-    boundary_kept = (
-        lasts.join(firsts, cond, "left")
-        .where(F.col("_first").isNull() | (F.col("_first") - F.col("_us") > tol))
-    )
-    kept = inner_kept.select(*keys, time_col).unionByName(boundary_kept.select(*keys, time_col))
+
+    def survives(t, i):
+        following = F.coalesce(F.get("_times", i + 1), F.col("_later"))
+        return following.isNull() | (following - t > tol)
+
+    kept = times.select(*keys, F.explode(F.filter("_times", survives)).alias("_us"))
+    kept = kept.withColumn(time_col, F.timestamp_micros("_us"))
     return kept.select(*cols).unionByName(untimed.select(*cols))
 
 
@@ -86,7 +81,3 @@ def trim_events(events: DataFrame, cutoff: str = "2023-02-01", time_col: str = "
     """
     t = F.col(time_col)
     return events.where(t.isNull() | (t < utc_timestamp(cutoff)))
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*EVENT_COLUMNS)

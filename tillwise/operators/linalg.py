@@ -24,7 +24,7 @@ def _shift(df: DataFrame, cols: list[str]) -> list[float]:
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
     """Pairwise-complete moments of `cols`, centred on the column means.
 
-    Returns d x d arrays `n`, `sa` (sum of a where b present), `saa`, `sab`.
+    Returns d x d arrays `n`, `sa` (sum of a where b present), `saa`, `sab`, and `shift`, the means.
     Centring first keeps the sums small, so correlations do not lose digits
     to cancellation.
     """
@@ -68,7 +68,7 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
     for r in rows:
         for k in out:
             out[k][r["i"], r["j"]] = r[k]
-    return out
+    return out | {"shift": shift}
 
 
 def correlation_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
@@ -81,8 +81,9 @@ def correlation_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
         va = saa - sa * sa / n
         vb = sbb - sb * sb / n
         r = cov / np.sqrt(va * vb)
-    tiny = 1e-12 * np.maximum(1.0, np.abs(saa) + np.abs(sbb))
-    bad = (n < 2) | (va <= tiny) | (vb <= tiny) | ~np.isfinite(r)
+    # A constant column's spread is rounding error only: of its sums, and of centring it on its mean.
+    flat = va <= 1e-12 * saa + n * (1e-14 * m["shift"][:, None]) ** 2
+    bad = (n < 2) | flat | flat.T | ~np.isfinite(r)
     r = np.clip(r, -1.0, 1.0)
     r[bad] = np.nan
     return r

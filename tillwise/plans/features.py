@@ -39,12 +39,6 @@ def load_feature_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.typed_features(train)
 
 
-def load_scoring_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, score = train_samples(spark, tables_dir), score_samples(spark, tables_dir)
-    fe.validate_feature_tables(train, score)
-    return fe.typed_features(score, label=None)
-
-
 def encode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.encode_label(_train(spark, tables_dir), mapping=CORRELATION_VIEW).select(ROW_ID, LABEL, "faction_num")
 
@@ -97,10 +91,6 @@ def standardize_with_training_fit(spark: SparkSession, tables_dir: str) -> DataF
     return fe.standardize(_score(spark, tables_dir), fit_on=_train(spark, tables_dir))
 
 
-def split_rows(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    return fe.hash_split(_train(spark, tables_dir), ROW_ID, test_size, seed)
-
-
 def split_and_export(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, test_size: float = 0.2, seed: int = 42
 ) -> DataFrame:

@@ -25,4 +25,4 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision and F1 for the positive class."""
-    return evaluation.binary_metrics(evaluation.validate_classes(align_labels(spark, tables_dir)))
+    return evaluation.binary_metrics(align_labels(spark, tables_dir))

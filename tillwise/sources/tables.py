@@ -39,11 +39,6 @@ def label_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "label_lines")
 
 
-def table_name_of(source_file):
-    """The table a landed file loads into: its name without the extension."""
-    return F.regexp_replace(source_file, r"\.[^.]*$", "")
-
-
 def monthly_event_rows(events: DataFrame) -> DataFrame:
     """The event fact rows: lines of monthly files (table name starts with `data_20`).
 
