@@ -105,7 +105,8 @@ def robust_distances(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     for _ in range(steps):
         placed = rows.join(fitted, "kind").select("kind", "lang", "x", _distance("center", "precision").alias("d"))
         edge = placed.groupBy("kind").agg(F.percentile_approx("d", F.lit(INNER)).alias("edge"))
-        inner = placed.join(edge, "kind").where("d <= edge")
+        # Written first, so that Spark may split a large group's rows in the join.
+        inner = placed.join(saved(edge, "quality-edge"), "kind").where("d <= edge")
         sums = inner.groupBy("kind", "lang").agg(*[F.sum(term).alias(f"s{i}") for i, term in enumerate(terms)])
         leaning = [F.col(f"s{i}") + PRIOR * F.sum(f"s{i}").over(by_lang) / F.sum("s0").over(by_lang) for i in range(len(terms))]
         sums = sums.select("kind", F.array(*leaning).alias("sums"))
