@@ -19,54 +19,74 @@ def purchases(events: DataFrame, columns=None) -> DataFrame:
     return rows.select(*columns) if columns else rows
 
 
-def dedupe_events(
-    events: DataFrame,
-    keys=tuple(EVENT_KEYS),
-    time_col: str = "event_time",
-    tolerance_seconds: float = 1.0,
-    bucket_seconds: int = 3600,
+def event_times(
+    events: DataFrame, keys=tuple(EVENT_KEYS), time_col: str = "event_time", tolerance_seconds: float = 1.0, bucket_seconds: int = 3600
 ) -> DataFrame:
-    """Remove repeated events and server-lag copies.
-
-    Among rows equal on `keys` (NULL equal to NULL) ordered by time, a row is
-    kept when its time is NULL, it is the last timed row, or the next timed row
-    is more than `tolerance_seconds` later; the last row of every burst
-    survives. Exact copies collapse to one row.
+    """The distinct times of equal events, one row per (keys, time bucket).
 
-    Timed rows are grouped once by (keys, time bucket), where partial aggregation
-    merges repeats before the shuffle and a key with a large share of all rows is
-    still spread over many tasks. Times within the tolerance after a bucket's start
-    are also offered to the bucket before, whose last time may have its successor
-    there. Rows without a time pass through untouched.
+    Partial aggregation merges repeats before the shuffle, and a key with a large
+    share of all rows is spread over its buckets. Times within the tolerance after a
+    bucket's start are also offered to the bucket before (`later` is their minimum),
+    whose last time may have its successor there. Rows must have a time.
     """
-    keys = list(keys)
     tol = int(round(tolerance_seconds * MICROS_PER_SECOND))
     width = int(bucket_seconds) * MICROS_PER_SECOND
     if width <= tol:
         raise ValueError("bucket_seconds must exceed the tolerance")
-
-    cols = list(events.columns)
-    untimed = events.where(F.col(time_col).isNull())
-
     us = F.unix_micros(F.col(time_col))
     bucket = floor_div(us, width)
     own = F.struct(bucket.alias("bucket"), us.alias("us"), F.lit(None).cast("long").alias("later"))
     offered = F.struct((bucket - 1).alias("bucket"), F.lit(None).cast("long").alias("us"), us.alias("later"))
     places = F.when(us - bucket * width <= tol, F.array(own, offered)).otherwise(F.array(own))
-    times = (
-        events.where(F.col(time_col).isNotNull())
-        .select(*keys, F.inline(places))
+    return (
+        events.select(*keys, F.inline(places))
         .groupBy(*keys, "bucket")
-        .agg(F.array_sort(F.collect_set("us")).alias("_times"), F.min("later").alias("_later"))
+        .agg(F.collect_set("us").alias("times"), F.min("later").alias("later"))
     )
 
+
+def surviving_events(
+    groups: DataFrame, keys=tuple(EVENT_KEYS), time_col: str = "event_time", tolerance_seconds: float = 1.0
+) -> DataFrame:
+    """Of the groups of `event_times`, the events with no equal one within the tolerance after them."""
+    tol = int(round(tolerance_seconds * MICROS_PER_SECOND))
+
     def survives(t, i):
-        following = F.coalesce(F.get("_times", i + 1), F.col("_later"))
+        following = F.coalesce(F.get("times", i + 1), F.col("later"))
         return following.isNull() | (following - t > tol)
 
-    kept = times.select(*keys, F.explode(F.filter("_times", survives)).alias("_us"))
-    kept = kept.withColumn(time_col, F.timestamp_micros("_us"))
-    return kept.select(*cols).unionByName(untimed.select(*cols))
+    ordered = groups.withColumn("times", F.array_sort("times"))
+    kept = ordered.select(*keys, F.explode(F.filter("times", survives)).alias("_us"))
+    return kept.select(F.timestamp_micros("_us").alias(time_col), *keys)
+
+
+def dedupe_events(
+    events: DataFrame,
+    keys=tuple(EVENT_KEYS),
+    time_col: str = "event_time",
+    tolerance_seconds: float = 1.0,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Remove repeated events and server-lag copies.
+
+    Among rows equal on `keys` (NULL equal to NULL) ordered by time, a row is
+    kept when its time is NULL, it is the last timed row, or the next timed row
+    is more than `tolerance_seconds` later; the last row of every burst
+    survives. Exact copies collapse to one row. Timed rows are shuffled once,
+    rows without a time pass through untouched.
+    """
+    timed = events.where(F.col(time_col).isNotNull())
+    groups = event_times(timed, keys, time_col, tolerance_seconds, bucket_seconds)
+    kept = surviving_events(groups, keys, time_col, tolerance_seconds)
+    untimed = events.where(F.col(time_col).isNull())
+    return kept.select(*events.columns).unionByName(untimed)
+
+
+def event_totals(events: DataFrame, keys=tuple(EVENT_KEYS), time_col: str = "event_time") -> tuple[int, int]:
+    """What repeat removal must not change: distinct events apart from their time, and rows without a time."""
+    groups = events.groupBy(*keys).agg(F.count(time_col).alias("timed"), F.count_if(F.col(time_col).isNull()).alias("untimed"))
+    row = groups.agg(F.count_if(F.col("timed") > 0), F.coalesce(F.sum("untimed"), F.lit(0))).first()
+    return int(row[0]), int(row[1])
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the rows as literals inside a single projection.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -189,38 +190,33 @@ def target_correlation(df: DataFrame, features=FEATURES, target: str = "faction_
     return stacked.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def hash_split(df: DataFrame, id_col: str = ROW_ID, test_size: float = 0.2, seed: int = 42, prefix_bits: int = 10) -> DataFrame:
+#: Rows of the cell around the cut that are ranked in one task.
+CUT_ROWS = 10_000
+
+
+def hash_split(df: DataFrame, id_col: str = ROW_ID, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Add `split` ('train' or 'test'): exactly ceil(test_size * n) rows are 'test'.
 
-    Rows are ordered by xxhash64(seed, id) then id, which depends only on the
-    seed and the id, never on partitioning. Instead of one global ranking, rows
-    are counted per hash prefix (a fixed 2^prefix_bits counts reach the
-    driver); only the one prefix that straddles the cut is ranked.
+    Rows are ordered by the MD5 of `seed:id`, which depends on nothing else. They are
+    counted per prefix of the digest, and the prefix that holds the cut is lengthened
+    until few rows share it; only those are ranked.
     """
-    import math
-
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    with_hash = df.withColumn("_h", h).withColumn(
-        "_p", (F.shiftright(F.col("_h"), 64 - prefix_bits) + F.lit(1 << (prefix_bits - 1))).cast("int")
-    )
-    counts = sorted((r["_p"], r["n"]) for r in with_hash.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
-    n = sum(c for _, c in counts)
-    n_test = math.ceil(test_size * n - 1e-9)
-    before, cut, need = 0, None, 0
-    for p, c in counts:
-        if before + c >= n_test:
-            cut, need = p, n_test - before
-            break
-        before += c
-    if cut is None or n_test == 0:
-        return with_hash.withColumn("split", F.lit("train")).drop("_h", "_p") if n_test == 0 else with_hash.withColumn(
-            "split", F.lit("test")
-        ).drop("_h", "_p")
-    w = Window.partitionBy("_p").orderBy("_h", id_col)
-    boundary = with_hash.where(F.col("_p") == cut).withColumn(
-        "split", F.when(F.row_number().over(w) <= need, F.lit("test")).otherwise(F.lit("train"))
-    )
-    rest = with_hash.where(F.col("_p") != cut).withColumn(
-        "split", F.when(F.col("_p") < cut, F.lit("test")).otherwise(F.lit("train"))
-    )
-    return rest.unionByName(boundary).drop("_h", "_p")
+    digests = df.withColumn("_h", F.md5(F.concat_ws(":", F.lit(seed), F.col(id_col)).cast("binary")))
+    cut, need = "", None
+    while need is None or (n_cut > CUT_ROWS and len(cut) < 32):
+        width = min(len(cut) + 3, 32)
+        cells = digests.where(F.col("_h").startswith(cut)).groupBy(F.substring("_h", 1, width).alias("p"))
+        counts = sorted(cells.agg(F.count(F.lit(1))).collect())
+        if need is None:
+            need = math.ceil(test_size * sum(n for _, n in counts) - 1e-9)
+        for cut, n_cut in counts:
+            if need <= n_cut:
+                break
+            need -= n_cut
+        if not counts:
+            return df.withColumn("split", F.lit("train"))
+    cell = F.substring("_h", 1, len(cut))
+    place = F.row_number().over(Window.partitionBy(cell).orderBy("_h"))
+    ranked = digests.where(cell == cut).withColumn("split", F.when(place <= need, "test").otherwise("train"))
+    others = digests.where(cell != cut).withColumn("split", F.when(cell < cut, "test").otherwise("train"))
+    return others.unionByName(ranked).drop("_h")

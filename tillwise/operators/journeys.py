@@ -1,11 +1,18 @@
-"""What buyers do over time: retention by cohort, the purchase funnel, and joint purchases."""
+"""What buyers do over time: retention by cohort, the purchase funnel, joint purchases, and who returns."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import MICROS_PER_DAY, micros_of, utc_timestamp
 from tillwise.functions.money import exact_sum
+from tillwise.operators.events import PURCHASE
 
 
 def _month_number(moment: str) -> Column:
@@ -86,3 +93,49 @@ def bought_together(purchases: DataFrame) -> DataFrame:
         (F.col("baskets") / F.col("n_b")).alias("confidence_ba"),
         (F.col("baskets") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"),
     )
+
+
+def buyer_history(events: DataFrame, moment: str) -> DataFrame:
+    """Per buyer with a purchase before a moment: how often, how lately and for how much they came."""
+    days = (F.lit(micros_of(moment)) - F.unix_micros("event_time")) / MICROS_PER_DAY
+    bought = F.col("event_type") == PURCHASE
+    past = events.where(F.col("user_id").isNotNull() & (F.col("event_time") < utc_timestamp(moment)))
+    measures = past.groupBy("user_id").agg(
+        F.count_if(bought).alias("purchases"),
+        F.count_if(bought & (days <= 30)).alias("late_purchases"),
+        F.count_if(~bought & (days <= 30)).alias("late_visits"),
+        F.min(F.when(bought, days)).alias("days_since_last"),
+        F.max(F.when(bought, days)).alias("days_since_first"),
+        F.greatest(exact_sum(F.when(bought, F.col("price"))).cast("double"), F.lit(0.0)).alias("spent"),
+    )
+    logs = [F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c) for c in measures.columns[1:]]
+    return measures.where("purchases > 0").select("user_id", *logs)
+
+
+def buyers_between(events: DataFrame, start: str, end: str) -> DataFrame:
+    """Each user with a purchase from `start` until before `end`."""
+    when = F.col("event_time")
+    bought = events.where((F.col("event_type") == PURCHASE) & (when >= utc_timestamp(start)) & (when < utc_timestamp(end)))
+    return bought.where("user_id IS NOT NULL").select("user_id", F.lit(True).alias("purchased")).distinct()
+
+
+def repurchase_forecast(events: DataFrame, months: list[str]) -> DataFrame:
+    """How likely each past buyer is to purchase in the last month, and whether they did.
+
+    `months` are the first days of consecutive months and the end of the last one. A
+    logistic regression learns from the months before the last who of their past buyers
+    came back. Scores are 0.5 where there is nothing to learn from.
+    """
+
+    def outcome(start: str, end: str) -> DataFrame:
+        seen = buyer_history(events, start).join(buyers_between(events, start, end), "user_id", "left")
+        return seen.fillna(False, ["purchased"])
+
+    *earlier, last = [outcome(start, end) for start, end in zip(months, months[1:])]
+    known = reduce(DataFrame.unionByName, earlier).withColumn("label", F.col("purchased").cast("double"))
+    if known.select("label").distinct().count() < 2:
+        return last.select("user_id", F.lit(0.5).alias("score"), "purchased")
+    assembler = VectorAssembler(inputCols=[c for c in last.columns if c not in ("user_id", "purchased")], outputCol="measures")
+    model = LogisticRegression(featuresCol="measures", regParam=1e-3).fit(assembler.transform(known))
+    scored = model.transform(assembler.transform(last))
+    return scored.select("user_id", vector_to_array("probability")[1].alias("score"), "purchased")

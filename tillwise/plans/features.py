@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import features as fe
 from tillwise.operators import linalg
 from tillwise.schemas import FEATURES, LABEL, NEGATIVE, POSITIVE, ROW_ID
-from tillwise.sources.files import export_csv
+from tillwise.sources.files import export_csv, load_features
 from tillwise.sources.tables import score_samples, train_samples
 from tillwise.session import run_dir
 
@@ -32,11 +32,14 @@ def _score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.typed_features(score_samples(spark, tables_dir), label=None)
 
 
-def load_feature_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated training rows (the scoring rows pass the same checks)."""
-    train, score = train_samples(spark, tables_dir), score_samples(spark, tables_dir)
+def load_feature_files(spark: SparkSession, train_path: str, score_path: str) -> tuple[DataFrame, DataFrame]:
+    """Training and scoring rows of two CSV files with header names.
+
+    Fails without a label column or if the files' feature columns differ.
+    """
+    train, score = load_features(spark, train_path), load_features(spark, score_path)
     fe.validate_feature_tables(train, score)
-    return fe.typed_features(train)
+    return fe.typed_features(train), fe.typed_features(score, label=None)
 
 
 def encode_label(spark: SparkSession, tables_dir: str) -> DataFrame:

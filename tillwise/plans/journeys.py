@@ -27,6 +27,11 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.bought_together(purchases(fact_events(spark, tables_dir)))
 
 
+def repurchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who of the past buyers purchases again in February 2023, learned from the two months before."""
+    return journeys.repurchase_forecast(fact_events(spark, tables_dir), ["2022-12-01", "2023-01-01", "2023-02-01", "2023-03-01"])
+
+
 COHORT_RETENTION = """
 WITH fact AS (
   SELECT DISTINCT event_type, product_id, price, user_id, user_session, event_time FROM shop_events

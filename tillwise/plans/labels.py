@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import evaluation
+from tillwise.sources.files import load_labels
 from tillwise.sources.tables import label_lines
 
 
+def load_label_files(spark: SparkSession, truth_path: str, predictions_path: str) -> DataFrame:
+    """The lines of both label files, each with its position."""
+    return load_labels(spark, truth_path, "truth").unionByName(load_labels(spark, predictions_path, "predictions"))
+
+
 def align_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truth and prediction labels paired by line number."""
     return evaluation.align_labels(label_lines(spark, tables_dir))

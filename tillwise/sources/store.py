@@ -1,9 +1,10 @@
 """A folder of Parquet tables with create-if-absent loads and checked replacement.
 
-Tables live at `<root>/<name>` on any Hadoop-compatible file system. A table is
-written under a staging name first and renamed into place only once complete,
-so a reader never sees a half-written table and a stopped job leaves either
-the old table or the new one.
+Each table is a folder of versions, `<root>/<name>/v00000001` and so on, on any
+Hadoop-compatible file system; readers take the highest. A version is written
+under a staging name, checked, and added by one rename, so that readers find a
+whole table at any moment, also while it is replaced or after a stop. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,92 +20,69 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: dict[str, list[int]] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def exists(self, name: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.path(name))))
-
-    def names(self, prefix: str = "") -> list[str]:
-        """Published tables whose name starts with `prefix`, sorted."""
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
+    def _folders(self, path: str) -> list[str]:
+        if not self._fs.exists(self._Path(path)):
             return []
-        out = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix) and not name.startswith("_"):
-                out.append(name)
-        return sorted(out)
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:08d}"
 
-    def _rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self._Path(src), self._Path(dst)):
-            raise RuntimeError(f"could not rename {src} to {dst}")
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the versions that a table still has, oldest first."""
+        return sorted(int(f[1:]) for f in self._folders(f"{self.root}/{name}") if f[0] == "v" and f[1:].isdigit())
 
-    def _drop_path(self, path: str) -> None:
-        self._fs.delete(self._Path(path), True)
+    def exists(self, name: str) -> bool:
+        return bool(self.versions(name))
 
-    def _staging(self, name: str) -> str:
-        return f"{self.root}/_staging_{name}_{uuid.uuid4().hex[:8]}"
+    def names(self, prefix: str = "") -> list[str]:
+        """Tables whose name starts with `prefix`, sorted."""
+        found = [f for f in self._folders(self.root) if f.startswith(prefix) and not f.startswith("_")]
+        return sorted(f for f in found if self.exists(f))
 
-    def stage(self, df: DataFrame, name: str) -> str:
-        """Write a DataFrame to a fresh staging folder and return its path."""
-        staging = self._staging(name)
-        df.write.mode("errorifexists").parquet(staging)
-        return staging
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        versions = self.versions(name)
+        if not versions:
+            raise FileNotFoundError(f"no table {name!r} in {self.root}")
+        return self.spark.read.parquet(self._version_path(name, versions[-1]))
 
     def create_if_absent(self, df: DataFrame, name: str) -> bool:
-        """Write a table unless it already exists; True when written.
-
-        The write goes to staging and is renamed into place, so a stop in the
-        middle leaves no table and a rerun writes it again.
-        """
-        if self.exists(name):
-            return False
-        staging = self.stage(df, name)
+        """Write a table unless it already exists; True when written."""
         if self.exists(name):
-            self._drop_path(staging)
             return False
-        self._fs.mkdirs(self._Path(self.root))
-        self._rename(staging, self.path(name))
+        self.publish(df, name)
         return True
 
     def snapshot(self, name: str, copy_name: str) -> None:
         """Copy a table to a new table `copy_name` (which must not exist)."""
-        if self.exists(copy_name):
-            raise FileExistsError(self.path(copy_name))
-        staging = self.stage(self.read(name), copy_name)
-        self._rename(staging, self.path(copy_name))
-
-    def drop_own(self, name: str) -> None:
-        """Remove a table this job created earlier in the same run (such as its backup)."""
-        if self.exists(name):
-            self._drop_path(self.path(name))
+        if not self.create_if_absent(self.read(name), copy_name):
+            raise FileExistsError(f"{self.root}/{copy_name}")
 
     def publish(self, df: DataFrame, name: str, check=None) -> None:
-        """Replace table `name` by `df` through a staging table and an optional check.
+        """Make `df` the current version of a table once it is written and checked.
 
-        `check(staged_df)` may raise to abort; the original table then stays as
-        it was and the staging folder (written by this call) is removed. On
-        success the old table is renamed to `_old_<name>_<id>`, where it is kept
-        as the previous version, and the staging table is renamed in.
+        `check(staged)` may raise to abort, which leaves the table as it was. The
+        version before stays as a copy; still older ones go if this object wrote them.
         """
-        staging = self.stage(df, name)
+        staging = f"{self.root}/_staging_{name}_{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(staging)
         try:
             if check is not None:
                 check(self.spark.read.parquet(staging))
         except Exception:
-            self._drop_path(staging)
+            self._fs.delete(self._Path(staging), True)
             raise
-        target = self.path(name)
-        aside = f"{self.root}/_old_{name}_{uuid.uuid4().hex[:8]}"
-        if self.exists(name):
-            self._rename(target, aside)
-        self._rename(staging, target)
+        version = max(self.versions(name), default=0) + 1
+        target = self._Path(self._version_path(name, version))
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._Path(staging), target):
+            raise RuntimeError(f"could not rename {staging} to {target}")
+        made = self._made.setdefault(name, [])
+        made.append(version)
+        while made[0] < version - 1:
+            self._fs.delete(self._Path(self._version_path(name, made.pop(0))), True)

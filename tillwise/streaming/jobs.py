@@ -8,36 +8,34 @@ checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from tillwise.functions.dates import utc_date
 from tillwise.functions.money import amount
-from tillwise.operators.events import PURCHASE
+from tillwise.operators.events import PURCHASE, event_times, surviving_events
 from tillwise.operators.items import collapse_items
 from tillwise.schemas import EVENT_COLUMNS, EVENT_KEYS, EVENT_SCHEMA, MONTHLY_PREFIX
-from tillwise.sources.files import EVENT_TIME_FORMAT
+from tillwise.sources.files import CSV_OPTIONS
 from tillwise.sources.store import TableStore
 
 
-def event_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Event CSV files of a landing folder as a stream, with `source_file`."""
+def event_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Event CSV files of a landing folder as a stream, with `source_file`.
+
+    A landed file may also be a folder of part files with the file's name.
+    """
     raw = (
         spark.readStream.schema(EVENT_SCHEMA)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", EVENT_TIME_FORMAT)
+        .options(**CSV_OPTIONS)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(landing_dir)
     )
-    return raw.select(*EVENT_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    folders = F.split(F.col("_metadata.file_path"), "/")
+    parent = F.element_at(folders, -2)
+    name = F.when(parent.endswith(".csv"), parent).otherwise(F.element_at(folders, -1))
+    return raw.select(*EVENT_COLUMNS, name.alias("source_file"))
 
 
 def monthly_rows(stream: DataFrame) -> DataFrame:
@@ -121,105 +119,25 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
     return store.read("daily_sales")
 
 
-# Output of the repeat-removal state function: a changelog of kept rows.
-_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("event_type", T.StringType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("user_session", T.StringType()),
-        T.StructField("_us", T.LongType()),
-        T.StructField("_sign", T.IntegerType()),
-    ]
-)
-# State of one hash bucket: its distinct (keys, time) rows as parallel arrays.
-_STATE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.ArrayType(f.dataType)) for f in _CHANGE_SCHEMA.fields if f.name != "_sign"]
-)
-_STATE_COLS = [f.name for f in _STATE_SCHEMA.fields]
-
-
-def _kept_pairs(rows: pd.DataFrame, tol: int) -> set:
-    """(group, time) of the kept rows: distinct times whose successor in the
-    same group is more than `tol` later, and each group's last time."""
-    if rows.empty:
-        return set()
-    d = rows.drop_duplicates(["_g", "_us"]).sort_values(["_g", "_us"])
-    nxt = d.groupby("_g", sort=False)["_us"].shift(-1)
-    keep = nxt.isna() | ((nxt - d["_us"]) > tol)
-    return set(zip(d["_g"][keep].tolist(), d["_us"][keep].tolist()))
-
-
-def _dedupe_state(tol: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            old = pd.DataFrame({c: list(v) for c, v in zip(_STATE_COLS, state.get)})
-        else:
-            old = pd.DataFrame({c: [] for c in _STATE_COLS})
-        new = pd.concat(list(batches), ignore_index=True)[_STATE_COLS]
-        untimed = new[new["_us"].isna()]
-        new = new[new["_us"].notna()]
-        allr = pd.concat([old.assign(_new=False), new.assign(_new=True)], ignore_index=True)
-        allr = allr.astype({"product_id": "Int64", "user_id": "Int64", "_us": "Int64", "price": "float64"})
-        out = [untimed.assign(_sign=1)] if len(untimed) else []
-        if len(allr):
-            allr["_g"] = allr.groupby(EVENT_KEYS, dropna=False, sort=False).ngroup()
-            touched = allr.loc[allr["_new"], "_g"].unique()
-            sub = allr[allr["_g"].isin(touched)]
-            before = _kept_pairs(sub[~sub["_new"]], tol)
-            after = _kept_pairs(sub, tol)
-            firsts = sub.drop_duplicates("_g").set_index("_g")[EVENT_KEYS]
-            for pairs, sign in ((after - before, 1), (before - after, -1)):
-                if pairs:
-                    g, t = zip(*sorted(pairs))
-                    rows = firsts.loc[list(g)].reset_index(drop=True)
-                    rows["_us"] = list(t)
-                    out.append(rows.assign(_sign=sign))
-            merged = allr.drop_duplicates(EVENT_KEYS + ["_us"])
-            state.update(tuple(merged[c].astype(object).where(merged[c].notna(), None).tolist() for c in _STATE_COLS))
-        for part in out:
-            if len(part):
-                part = part[[f.name for f in _CHANGE_SCHEMA.fields]]
-                yield part.astype({"product_id": "Int64", "user_id": "Int64", "_us": "Int64", "_sign": "int32"})
-
-    return step
-
-
-def run_dedupe_events(
-    spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0, buckets: int = 64
-) -> DataFrame:
+def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0) -> DataFrame:
     """Remove repeats and server-lag copies from arriving fact rows, late rows included.
 
-    Rows are spread over `buckets` hash buckets of their repeat keys; the
-    state of a bucket is the distinct (keys, time) rows seen so far. When a
-    micro-batch adds times, the rows whose kept status changes are appended
-    to a changelog (+1 kept, -1 no longer kept, because a late row arrived
-    within the tolerance after it). The changelog sink commits each
-    micro-batch once and the current result is its net content. Rows without
-    a time are always kept and logged as +1.
+    The state is the distinct times of equal events, one small row per event and hour
+    for as long as late rows may come, which is always. Each micro-batch logs the hours
+    it changed; the last entry of an hour counts, so a repeated batch changes nothing.
+    Rows without a time are all kept, and appended exactly once by a query of their own.
     """
-    tol = int(round(tolerance_seconds * 1_000_000))
-    rows = monthly_rows(event_file_stream(spark, landing_dir)).select(
-        *EVENT_KEYS,
-        F.unix_micros("event_time").alias("_us"),
-        F.pmod(F.xxhash64(*EVENT_KEYS), F.lit(buckets)).alias("_bucket"),
-    )
-    changes = rows.groupBy("_bucket").applyInPandasWithState(
-        _dedupe_state(tol), _CHANGE_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout"
-    )
-    _run(changes.writeStream.format("parquet").option("path", f"{work_dir}/changes").outputMode("append"), f"{work_dir}/_checkpoint_dedupe")
-    return current_dedupe_result(spark.read.parquet(f"{work_dir}/changes"))
+    rows = monthly_rows(event_file_stream(spark, landing_dir)).select(*EVENT_COLUMNS)
+    untimed = rows.where(F.col("event_time").isNull())
+    _run(untimed.writeStream.format("parquet").option("path", f"{work_dir}/untimed"), f"{work_dir}/_checkpoint_untimed")
 
+    def log_hours(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{work_dir}/hours")
 
-def current_dedupe_result(changes: DataFrame) -> DataFrame:
-    """Net kept rows of a repeat-removal changelog, with the six fact columns."""
-    timed = (
-        changes.where(F.col("_us").isNotNull())
-        .groupBy(*EVENT_KEYS, "_us")
-        .agg(F.sum("_sign").alias("_net"))
-        .where(F.col("_net") > 0)
-    )
-    untimed = changes.where(F.col("_us").isNull())
-    both = timed.select(*EVENT_KEYS, "_us").unionByName(untimed.select(*EVENT_KEYS, "_us"))
-    return both.select(F.timestamp_micros(F.col("_us")).alias("event_time"), *EVENT_KEYS).select(*EVENT_COLUMNS)
+    hours = event_times(rows.where(F.col("event_time").isNotNull()), tolerance_seconds=tolerance_seconds)
+    _run(hours.writeStream.outputMode("update").foreachBatch(log_hours), f"{work_dir}/_checkpoint_hours")
+
+    logged = spark.read.parquet(f"{work_dir}/hours")
+    latest = logged.groupBy(*EVENT_KEYS, "bucket").agg(F.max_by(F.struct("times", "later"), "batch").alias("last"))
+    kept = surviving_events(latest.select(*EVENT_KEYS, "last.*"), tolerance_seconds=tolerance_seconds)
+    return kept.select(*EVENT_COLUMNS).unionByName(spark.read.schema(EVENT_SCHEMA).parquet(f"{work_dir}/untimed"))
