@@ -276,3 +276,20 @@ def test_unsettled_centres_raise(spark):
     df = spark.createDataFrame([(float(i),) for i in range(50)], "x double")
     with pytest.raises(RuntimeError):
         segments.lloyd_to_fixed_point(df, ["x"], [[0.0], [1.0]], max_iter=1)
+
+
+def test_more_clusters_never_fit_worse(spark):
+    values = [1] * 50 + [2] * 20 + [3, 3, 5, 8, 8, 13, 40, 41, 90, 200]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "n long")
+    curve = segments.elbow_curve(df, "n")
+    inertia = [x for _, x in curve]
+    assert [k for k, _ in curve] == list(range(1, 11))
+    assert inertia[0] == pytest.approx(np.var(values) * len(values))
+    assert inertia == sorted(inertia, reverse=True) and inertia[-1] < 0.01 * inertia[0]
+    assert segments.elbow_curve(df.limit(0), "n") == [(k, 0.0) for k in range(1, 11)]
+
+
+def test_totals_keep_fractions_of_a_cent(spark):
+    rows = [("purchase", 7, 0.125)] * 3 + [("purchase", 7, -0.0625), ("purchase", None, None)]
+    totals = sales.purchase_totals(spark.createDataFrame(rows, "event_type string, user_id long, price double")).first()
+    assert tuple(totals) == (0.3125, 5, 4)

@@ -1,4 +1,4 @@
-"""Exact money arithmetic: prices are two-decimal amounts summed as decimals."""
+"""Exact money arithmetic: sums of prices as decimals, so that the order of rows never shows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ def amount(price) -> Column:
     return c.cast(AMOUNT)
 
 
-def exact_sum(price) -> Column:
-    """Sum of prices without floating-point drift (NULL when no price)."""
+def amount_sum(price) -> Column:
+    """Sum of prices as two-decimal amounts (NULL when no price)."""
     return F.sum(amount(price))
+
+
+def price_sum(price) -> Column:
+    """Sum of prices to the tenth decimal, for unit prices finer than a cent (NULL when no price)."""
+    c = F.col(price) if isinstance(price, str) else price
+    return F.sum(c.cast("decimal(28,10)"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MICROS_PER_DAY, micros_of, utc_timestamp
-from tillwise.functions.money import exact_sum
+from tillwise.functions.money import price_sum
 from tillwise.operators.events import PURCHASE
 
 
@@ -26,7 +26,7 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     month up to the last purchase of anyone, also where nobody bought.
     """
     known = purchases.where("user_id IS NOT NULL AND event_time IS NOT NULL")
-    monthly = known.groupBy("user_id", _month_number("event_time").alias("month")).agg(exact_sum("price").alias("spent"))
+    monthly = known.groupBy("user_id", _month_number("event_time").alias("month")).agg(price_sum("price").alias("spent"))
     first = monthly.groupBy("user_id").agg(F.min("month").alias("start"))
     sizes = first.groupBy("start").agg(F.count(F.lit(1)).alias("cohort_size"))
     last = monthly.agg(F.max("month")).first()[0]
@@ -55,15 +55,15 @@ def category_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
     """
 
     def times(kind: str) -> Column:
-        return F.collect_set(F.when(F.col("event_type") == kind, F.col("event_time")))
+        return F.when(F.col("event_type") == kind, F.col("event_time"))
 
     visits = (
         events.where("event_time IS NOT NULL AND user_session IS NOT NULL AND product_id IS NOT NULL")
         .groupBy("user_session", "product_id")
-        .agg(F.min(F.when(F.col("event_type") == "view", F.col("event_time"))).alias("viewed"), times("cart").alias("carts"), times("purchase").alias("bought"))
+        .agg(F.min(times("view")).alias("viewed"), F.collect_set(times("cart")).alias("carts"), F.max(times(PURCHASE)).alias("bought"))
         .where("viewed IS NOT NULL")
         .withColumn("carted", F.array_min(F.filter("carts", lambda t: t >= F.col("viewed"))))
-        .withColumn("purchased", F.exists("bought", lambda t: t >= F.col("carted")))
+        .withColumn("purchased", F.col("bought") >= F.col("carted"))
     )
     counted = visits.join(products.select("product_id", "category_code"), "product_id", "left").groupBy("category_code").agg(
         F.count(F.lit(1)).alias("viewed"), F.count("carted").alias("carted"), F.count_if("purchased").alias("purchased")
@@ -106,7 +106,7 @@ def buyer_history(events: DataFrame, moment: str) -> DataFrame:
         F.count_if(~bought & (days <= 30)).alias("late_visits"),
         F.min(F.when(bought, days)).alias("days_since_last"),
         F.max(F.when(bought, days)).alias("days_since_first"),
-        F.greatest(exact_sum(F.when(bought, F.col("price"))).cast("double"), F.lit(0.0)).alias("spent"),
+        F.greatest(price_sum(F.when(bought, F.col("price"))).cast("double"), F.lit(0.0)).alias("spent"),
     )
     logs = [F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c) for c in measures.columns[1:]]
     return measures.where("purchases > 0").select("user_id", *logs)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_date, utc_month_start, utc_month_text
-from tillwise.functions.money import amount, exact_sum
+from tillwise.functions.money import amount, amount_sum, price_sum
 from tillwise.operators.events import CART, REMOVE, purchases
 from tillwise.operators.stats import box_statistics, exact_quantiles
 
@@ -56,7 +56,7 @@ def approx_daily_buyers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def monthly_revenue(events: DataFrame) -> DataFrame:
     """Purchase revenue per UTC month `yyyy-MM`, and in millions."""
-    revenue = exact_sum("price").cast("double")
+    revenue = price_sum("price").cast("double")
     return (
         _timed_purchases(events)
         .groupBy(utc_month_text("event_time").alias("month"))
@@ -70,7 +70,7 @@ def daily_spend_per_buyer(events: DataFrame) -> DataFrame:
     return (
         _timed_purchases(events)
         .groupBy(utc_date("event_time").alias("event_date"))
-        .agg(exact_sum("price").cast("double").alias("_rev"), F.count_distinct("user_id").alias("_buyers"))
+        .agg(price_sum("price").cast("double").alias("_rev"), F.count_distinct("user_id").alias("_buyers"))
         .select("event_date", F.try_divide(F.col("_rev"), F.col("_buyers")).alias("average_spent"))
     )
 
@@ -78,7 +78,7 @@ def daily_spend_per_buyer(events: DataFrame) -> DataFrame:
 def purchase_totals(events: DataFrame) -> DataFrame:
     """Total revenue, purchase rows and purchase rows with a known user, in one pass."""
     return purchases(events).agg(
-        exact_sum("price").cast("double").alias("revenue"),
+        price_sum("price").cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("n_purchases"),
         F.count("user_id").alias("n_with_user"),
     )
@@ -90,8 +90,8 @@ def price_summary(events: DataFrame) -> DataFrame:
     n, (q1, med, q3) = exact_quantiles(prices, "price", [0.25, 0.5, 0.75])
     return prices.agg(
         F.count(F.lit(1)).alias("n"),
-        exact_sum("price").cast("double").alias("total"),
-        (exact_sum("price").cast("double") / F.count(F.lit(1))).alias("mean"),
+        price_sum("price").cast("double").alias("total"),
+        (price_sum("price").cast("double") / F.count(F.lit(1))).alias("mean"),
         F.stddev_pop("price").alias("std"),
         F.min("price").alias("min"),
         F.lit(q1).cast("double").alias("q1"),
@@ -181,7 +181,7 @@ def spend_histogram(events: DataFrame, width: float = 50, cap: float = 225) -> D
         purchases(events)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(exact_sum("price").alias("spend"))
+        .agg(amount_sum("price").alias("spend"))
         .where(F.col("spend").isNotNull() & (F.col("spend") >= 0) & (F.col("spend") <= F.lit(cap)))
     )
     w = F.lit(width).cast("decimal(18,2)")

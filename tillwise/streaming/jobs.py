@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_date
-from tillwise.functions.money import amount
+from tillwise.functions.money import price_sum
 from tillwise.operators.events import PURCHASE, event_times, surviving_events
 from tillwise.operators.items import collapse_items
 from tillwise.schemas import EVENT_COLUMNS, EVENT_KEYS, EVENT_SCHEMA, MONTHLY_PREFIX
@@ -102,7 +102,7 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
     stream = event_file_stream(spark, landing_dir)
     buys = stream.where((F.col("event_type") == PURCHASE) & F.col("event_time").isNotNull())
     per_buyer = buys.groupBy(utc_date("event_time").alias("event_date"), "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(amount("price")).alias("revenue")
+        F.count(F.lit(1)).alias("n"), price_sum("price").alias("revenue")
     )
     store = TableStore(spark, work_dir)
 
