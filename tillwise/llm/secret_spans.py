@@ -35,6 +35,14 @@ COMMON = (
     "shadow michael sunshine princess superman batman trustno iloveyou secret access flower summer winter spring "
     "autumn test guest root user default change love angel ninja mustang jordan killer pepper hunter charlie"
 ).split()
+#: Long words that say how a credential is, as in "the password is incorrect".
+STATES = (
+    "incorrect forgotten encrypted protected generated available different temporary sensitive mandatory unchanged "
+    "confidential compromised deactivated unavailable"
+).split()
+WORD = re.compile(r"[^\W\d_]{3,}")
+#: Marks that close a sentence or a bracket, not a value.
+CLOSING = ".,;:!?)]}>"
 #: Rows and columns along which fingers walk, in either direction.
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz", "2wsx", "3edc", "4rfv", "5tgb")
 STEPS = {(a, b) for row in (*WALKS, *(w[::-1] for w in WALKS)) for a, b in zip(row, row[1:])}
@@ -81,6 +89,23 @@ def guess_bits(value: str, words: dict[str, int]) -> float:
     return cost[-1]
 
 
+def known_words(low: str, values: set[str]) -> dict[str, int]:
+    """Common words, then those of a text in lower case, with their rank from 1.
+
+    Neither the given credential values nor their repeats count as words of the text.
+    """
+    places: dict[str, set[tuple[int, int]]] = {}  # where a word stands in values, and their length
+    for value in values:
+        for m in WORD.finditer(value):
+            places.setdefault(m[0], set()).add((m.start(), len(value)))
+
+    def in_value(word: str, at: int) -> bool:
+        return any(start <= at and low[at - start : at - start + size] in values for start, size in places.get(word, ()))
+
+    own = (m[0] for m in WORD.finditer(low) if not in_value(m[0], m.start()))
+    return {w: i for i, w in enumerate(dict.fromkeys([*COMMON, *STATES, *own]), 1)}
+
+
 def find_secrets(text: str, strong_bits: float = STRONG_BITS) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of every secret of a text, in code points, unsorted."""
     taken = []
@@ -93,10 +118,9 @@ def find_secrets(text: str, strong_bits: float = STRONG_BITS) -> Iterator[tuple[
             start, end = m.span(1)
             if any(a < end and start < b for a, b in taken):
                 continue
-            if words is None:  # common password words, then the text's own
-                own = (w for w in re.findall(r"[^\W\d_]{3,}", low[: m.start()] + " " + low[m.end() :]))
-                words = {w: i for i, w in enumerate(dict.fromkeys([*COMMON, *own]), 1)}
-            value = m[1].rstrip(".,;:!?)]}>")
+            if words is None:
+                words = known_words(low, {v[1].rstrip(CLOSING).lower() for v in CONTEXT.finditer(text)})
+            value = m[1].rstrip(CLOSING)
             if len(value) >= 6 and guess_bits(value, words) >= strong_bits:
                 yield "guess", start, start + len(value)
     if "AKIA" in text:
