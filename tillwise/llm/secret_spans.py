@@ -3,13 +3,15 @@
 Besides assignments, access keys and long hexadecimal runs, text in a credential
 context ("password is ...", "pwd: ...") may hold a secret of any form. Its value is
 cut into words, dates, repeats, keyboard walks and single characters at the least
-total guessing cost; a value that stays costly is a secret, a plain word is not.
+total guessing cost; a value that stays costly is a secret, a plain word is not. What
+an assignment's pattern holds only in part is a secret as a whole.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Where people write credentials in prose and settings, with the value as group 1.
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_ -]?key|credentials?|bearer)["']?(?:\x20+(?:is|was)\b|\x20*[:=]+>?|(?<=bearer))\x20*["']?([^\s"'`]{6,}))"""
+    r"""(?ai:(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_ -]?key|credentials?|\bbearer)["']?(?:\x20+(?:is|was)\b|\x20*[:=]+>?|(?<=bearer))\x20*["']?([^\s"'`]{6,}))"""
 )
 MARKS = ("pass", "pwd", "secret", "token", "api", "credential", "bearer")
 
@@ -67,7 +69,7 @@ def guess_bits(value: str, words: dict[str, int]) -> float:
     `words` gives known words with their rank from 1. The cost of a prefix is the
     least over the spans that can end it.
     """
-    low = value.lower()
+    low = "".join(c.lower()[0] for c in value)  # as long as the value, which lower() may not be
     plain = low.translate(PLAIN)
     cost = [0.0] + [math.inf] * len(value)
     walked = repeated = 0
@@ -115,14 +117,18 @@ def find_secrets(text: str, strong_bits: float = STRONG_BITS) -> Iterator[tuple[
         yield from (("assign", *span) for span in taken)
         words = None
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if any(a < end and start < b for a, b in taken):
+            start, value = m.start(1), m[1].rstrip(CLOSING)
+            end = start + len(value)
+            a, b = taken[i - 1] if (i := bisect_left(taken, (end,))) else (0, 0)  # the last assignment that starts before the end
+            if len(value) < 6 or a <= start and end <= b:
+                continue
+            if start < b < end:  # the assignment holds only the first part of its value
+                yield "guess", start, end
                 continue
             if words is None:
                 words = known_words(low, {v[1].rstrip(CLOSING).lower() for v in CONTEXT.finditer(text)})
-            value = m[1].rstrip(CLOSING)
-            if len(value) >= 6 and guess_bits(value, words) >= strong_bits:
-                yield "guess", start, start + len(value)
+            if guess_bits(value, words) >= strong_bits:
+                yield "guess", start, end
     if "AKIA" in text:
         yield from (("access", *m.span()) for m in ACCESS.finditer(text))
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
