@@ -63,31 +63,56 @@ def _run(value: str, start: int, goes_on) -> int:
     return end
 
 
+def _worded(value: str) -> bool:
+    """Whether a value is written like words, joined by single marks and perhaps with a number at the end."""
+    return all(w.isalpha() and w in (w.lower(), w.upper(), w.capitalize()) for w in re.split("[-_./]", value.rstrip("0123456789")))
+
+
+def _character_bits(value: str) -> list[float]:
+    """What it costs to guess each character on its own.
+
+    In a value written like words each has its own kind's set, otherwise all have the
+    set of every character kind in the value.
+    """
+    sizes = [10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33 for c in value]
+    if _worded(value):
+        return [math.log2(size) + (c.isupper() and i > 0) for i, (c, size) in enumerate(zip(value, sizes))]
+    kinds = {(size, size == 26 and c.isupper()) for c, size in zip(value, sizes)}
+    return [math.log2(sum(size for size, _ in kinds))] * len(value)
+
+
+def _case_bits(part: str) -> int:
+    """What the capitals of a known pattern add: little for usual spelling, a bit a character for any other."""
+    return 0 if part == part.lower() else 1 if part in (part.upper(), part.capitalize()) else len(part)
+
+
 def guess_bits(value: str, words: dict[str, int]) -> float:
     """The base-2 logarithm of the guesses that the cheapest segmentation of a value needs.
 
     `words` gives known words with their rank from 1. The cost of a prefix is the
-    least over the spans that can end it.
+    least over the spans that can end it. A pattern that is only a part of the value
+    also costs the guess of its place.
     """
     low = "".join(c.lower()[0] for c in value)  # as long as the value, which lower() may not be
     plain = low.translate(PLAIN)
+    single, place = _character_bits(value), math.log2(len(value) or 1)
     cost = [0.0] + [math.inf] * len(value)
     walked = repeated = 0
-    for i, c in enumerate(value):
-        spans = [(i + 1, math.log2(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33) + (c.isupper() and i > 0))]
+    for i, bits in enumerate(single):
+        spans = [(i + 1, bits)]
         for j in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
             if rank := words.get(low[i:j]) or words.get(plain[i:j]):
-                spans.append((j, math.log2(rank + 1) + (low[i:j] != value[i:j]) + (plain[i:j] != low[i:j])))
+                spans.append((j, math.log2(rank + 1) + _case_bits(value[i:j]) + (plain[i:j] != low[i:j])))
         if i >= walked and (end := _run(low, i, lambda a, b: (a, b) in STEPS)) >= i + 3:
             walked = end
-            spans += [(j, math.log2(2 * sum(map(len, WALKS)) * (j - i))) for j in range(i + 3, end + 1)]
+            spans += [(j, math.log2(2 * sum(map(len, WALKS)) * (j - i)) + _case_bits(value[i:j])) for j in range(i + 3, end + 1)]
         if i >= repeated and (end := _run(low, i, lambda a, b: a == b)) >= i + 3:
             repeated = end
-            spans += [(j, spans[0][1] + math.log2(j - i)) for j in range(i + 3, end + 1)]
+            spans += [(j, single[i] + math.log2(j - i) + _case_bits(value[i:j])) for j in range(i + 3, end + 1)]
         if found := DATE.match(value, i):
             spans.append((found.end(), YEAR_BITS if found.end() == i + 4 else DATE_BITS))
         for end, bits in spans:
-            cost[end] = min(cost[end], cost[i] + bits)
+            cost[end] = min(cost[end], cost[i] + bits + (place if 1 < end - i < len(value) else 0))
     return cost[-1]
 
 
