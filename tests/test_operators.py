@@ -233,21 +233,33 @@ def test_unknown_label_fails(spark):
         evaluation.confusion_matrix(pairs).collect()
 
 
-def test_logistic_matches_direct_solution(spark):
+def test_logistic_matches_direct_solution(spark, monkeypatch):
+    jobs, sums = [], classifiers._newton_sums
+    monkeypatch.setattr(classifiers, "_newton_sums", lambda *a: jobs.append(1) or sums(*a))
     rng = np.random.default_rng(5)
     n = 300
     x = rng.normal(size=(n, len(FEATURES)))
     y = (x[:, 0] + 0.5 * x[:, 1] + rng.normal(size=n) > 0).astype(float)
     rows = [(int(i), *map(float, r), "Vanguard" if y[i] else "Raider") for i, r in enumerate(x)]
     df = spark.createDataFrame(rows, "row_id long, " + ", ".join(f"{c} double" for c in FEATURES) + ", faction string")
-    z, model = classifiers.fit_logistic(df)
-    w = np.array(model.coefficients.toArray())
-    b = model.intercept
+    _, weights = classifiers.fit_logistic(df)
+    w, b = weights[:-1], weights[-1]
     zx = (x - x.mean(axis=0)) / x.std(axis=0)
     p = 1 / (1 + np.exp(-(zx @ w + b)))
     grad_w = zx.T @ (p - y) + w
     grad_b = (p - y).sum()
-    assert np.abs(grad_w).max() < 1e-4 and abs(grad_b) < 1e-4
+    assert np.abs(grad_w).max() < 1e-9 and abs(grad_b) < 1e-9 and len(jobs) < 12
+
+
+def test_logistic_with_one_class_or_no_rows(spark):
+    rows = [(i, *[float(i + j) for j in range(len(FEATURES))], "Vanguard") for i in range(4)]
+    df = spark.createDataFrame(rows, "row_id long, " + ", ".join(f"{c} double" for c in FEATURES) + ", faction string")
+    for label in ("Vanguard", "Raider"):
+        found = classifiers.logistic_predict(df.withColumn("faction", F.lit(label)), df)
+        assert {r.prediction for r in found.collect()} == {label}
+    assert classifiers.logistic_predict(df.limit(0), df).count() == 4
+    apart = df.withColumn("faction", F.when(F.col("row_id") > 1, "Vanguard").otherwise("Raider"))
+    assert {r.row_id: r.prediction for r in classifiers.logistic_predict(apart, df).collect()} == {0: "Raider", 1: "Raider", 2: "Vanguard", 3: "Vanguard"}
 
 
 def test_tree_learns_training_rows(spark):
@@ -278,14 +290,21 @@ def test_unsettled_centres_raise(spark):
         segments.lloyd_to_fixed_point(df, ["x"], [[0.0], [1.0]], max_iter=1)
 
 
-def test_more_clusters_never_fit_worse(spark):
-    values = [1] * 50 + [2] * 20 + [3, 3, 5, 8, 8, 13, 40, 41, 90, 200]
-    df = spark.createDataFrame([(v,) for v in [*values, None]], "n long")
-    curve = segments.elbow_curve(df, "n")
-    inertia = [x for _, x in curve]
-    assert [k for k, _ in curve] == list(range(1, 11))
-    assert inertia[0] == pytest.approx(np.var(values) * len(values))
-    assert inertia == sorted(inertia, reverse=True) and inertia[-1] < 0.01 * inertia[0]
+def test_elbow_curve_is_the_least_of_all_clusterings(spark):
+    draw = np.random.default_rng(2)
+
+    def least(values, k):
+        """Over every way to cut sorted values into at most k runs."""
+        if k == 1 or len(values) < 2:
+            return sum((v - np.mean(values)) ** 2 for v in values)
+        return min(least(values, 1), *[least(values[:i], k - 1) + least(values[i:], 1) for i in range(1, len(values))])
+
+    for n in (1, 2, 9, 12):
+        values = np.sort(draw.choice([1, 2, 3, 5, 8, 40, 41, 90, 200, 1000], n))
+        distinct, counts = np.unique(values.astype(float), return_counts=True)
+        assert segments.least_squares(distinct, counts, 5) == pytest.approx([least(values, k) for k in range(1, 6)], abs=1e-6)
+    df = spark.createDataFrame([(int(v),) for v in values] + [(None,)], "n long")
+    assert [v for _, v in segments.elbow_curve(df, "n", range(1, 5))] == pytest.approx([least(values, k) for k in range(1, 5)], abs=1e-6)
     assert segments.elbow_curve(df.limit(0), "n") == [(k, 0.0) for k in range(1, 11)]
 
 

@@ -69,7 +69,7 @@ def category_funnel(events: DataFrame, products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("viewed"), F.count("carted").alias("carted"), F.count_if("purchased").alias("purchased")
     )
     return counted.select(
-        "*", (F.col("carted") / F.col("viewed")).alias("cart_rate"), F.try_divide("purchased", "carted").alias("purchase_rate")
+        "*", (F.col("carted") / F.col("viewed")).alias("cart_rate"), (F.col("purchased") / F.col("viewed")).alias("purchase_rate")
     )
 
 

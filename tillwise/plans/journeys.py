@@ -63,7 +63,7 @@ p AS (SELECT DISTINCT c.user_session, c.product_id, true AS purchased FROM c JOI
 i AS (SELECT product_id, string_agg(DISTINCT category_code, ', ' ORDER BY category_code) AS category_code FROM item_catalog
       WHERE category_id IS NOT NULL GROUP BY ALL)
 SELECT category_code, count(*), count(carted), count(purchased), count(carted) / count(*),
-       CASE WHEN count(carted) > 0 THEN count(purchased) / count(carted) END
+       count(purchased) / count(*)
 FROM v LEFT JOIN c USING (user_session, product_id) LEFT JOIN p USING (user_session, product_id) LEFT JOIN i USING (product_id)
 GROUP BY category_code
 """
