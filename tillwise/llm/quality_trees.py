@@ -119,7 +119,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = TREES, depth: int = DEP
 def fit_quality(labelled: DataFrame) -> Trees:
     """Trees fitted on all rows of (text, quality), which must be a bounded sample."""
     described = add_columns(labelled.select("quality", "text"), "text", "x array<double>", lambda: lambda text: (statistics(text),), keep=["quality"])
-    rows = described.orderBy("x", "quality").collect()  # in a fixed order, so that reruns sum alike
+    rows = sorted(described.select("x", "quality").collect())  # in a fixed order, so that reruns sum alike
     x = np.array([r.x for r in rows]).reshape(len(rows), -1)
     return fit_trees(x, np.array([r.quality for r in rows], dtype=float))
 
