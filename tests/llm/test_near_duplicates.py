@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,6 +96,52 @@ def test_vector_links_equal_brute_force(spark):
     assert lattice.near_vectors(df.limit(0)).count() == 0
 
 
+def pairs_of_cosine(cosine: float, n: int) -> tuple[np.ndarray, np.ndarray]:
+    draw = np.random.default_rng(11)
+    a, b = draw.normal(size=(2, n, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    return a, cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1)[:, None]
+
+
+def share_that_meets(a: np.ndarray, b: np.ndarray, fine: lattice.Fineness, tables: int) -> np.ndarray:
+    """For each pair, in how many of the first tables it shares a cell."""
+    met = np.zeros(len(a), dtype=int)
+    for number in range(tables):
+        ones, others = lattice.cells(a, number, fine), lattice.cells(b, number, fine)
+        met += np.any([(x == y).all(axis=1) for x in ones for y in others], axis=0)
+    return met
+
+
+def test_larger_tables_compare_a_smaller_share_and_find_as_much():
+    near, random_pairs, shares = pairs_of_cosine(0.9, 1500), pairs_of_cosine(0.0, 60_000), []
+    for fine in lattice.FINENESS.values():
+        assert (share_that_meets(*near, fine, fine.tables) > 0).mean() >= 0.94
+        shares.append(share_that_meets(*random_pairs, fine, 3).mean() / 3 * fine.tables)
+    assert shares[0] < 0.015 and all(b < a / 2 for a, b in zip(shares, shares[1:3])) and shares[3] < 1e-3
+
+
+def test_planted_links_are_found_at_every_fineness(spark, monkeypatch):
+    a, b = pairs_of_cosine(0.93, 300)
+    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate([a, b]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4).cache()
+    for fine in lattice.FINENESS.values():
+        monkeypatch.setattr(lattice, "FINENESS", {float("inf"): fine})
+        found = {r.vec_id: (r.n_links, r.component_id) for r in lattice.near_vectors(df).collect()}
+        assert all(found[i] in ((1, i), (0, i)) for i in range(300))
+        assert sum(found[300 + i] == (1, i) for i in range(300)) >= 285
+
+
+def test_one_large_key_spreads_over_tasks(spark):
+    df = spark.createDataFrame([(i, [1.0], 1, "k") for i in range(400)], "vec_id long, vector array<float>, copies int, key string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = lattice.in_blocks(df, "key", block=20).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 80  # of 210 lists
+
+
 def test_large_keys_are_compared_in_blocks(spark):
     df = spark.createDataFrame([(i, [1.0], 1, "k") for i in range(50)], "vec_id long, vector array<float>, copies int, key string")
     lists = [[(m.vec_id, m.left) for m in r.members] for r in lattice.in_blocks(df, "key", block=10).select("members").collect()]

@@ -1,15 +1,19 @@
 """Near-duplicate embeddings by hashing to the E8 lattice.
 
-Each table projects the unit vectors to eight dimensions at random and decodes them
-to the nearest point of the E8 lattice; close vectors often share a point. Vectors
-also look into the neighbouring cells that they nearly fell into. Pairs that meet are
+Each table projects the unit vectors at random to a few times eight dimensions and
+decodes each eight to the nearest point of the E8 lattice; close vectors often share all
+their points, which name a cell. Vectors also look into the neighbouring cells that they
+nearly fell into. The more vectors, the finer the cells, so that a vector meets some
+hundreds of others at any size of the table. Pairs that meet are
 checked by their cosine. Links join components, and a vector's links are counted
 inside its component, so pairs are never written out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,20 @@ from pyspark.sql import functions as F
 from tillwise.llm.graph import components
 from tillwise.llm.rows import saved, table
 
-#: With these, vectors of cosine 0.9 meet in 98 of 100 cases, closer ones nearly always.
-TABLES, SCALE, PROBES, SEED = 8, 0.6, 2, 7
+PROBES, SEED = 2, 7
+
+
+@dataclass(frozen=True)
+class Fineness:
+    """Cells of `points` lattice points each, in so many tables. A larger scale makes them finer."""
+
+    points: int
+    scale: float
+    tables: int
+
+
+#: For tables of up to so many different vectors. With each, vectors of cosine 0.9 meet in some 97 of 100 cases.
+FINENESS = {100_000: Fineness(2, 0.4, 9), 1_000_000: Fineness(2, 0.5, 16), 10_000_000: Fineness(3, 0.4, 22), math.inf: Fineness(3, 0.45, 34)}
 #: Members of a cell or component that one task compares with as many others.
 BLOCK = 1024
 
@@ -42,17 +58,22 @@ def decode_e8(x: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
-def cells(vectors: np.ndarray, number: int) -> list[np.ndarray]:
-    """For one table the lattice point of each unit vector, then of its pushes towards the nearest walls."""
+def cells(vectors: np.ndarray, number: int, fine: Fineness) -> list[np.ndarray]:
+    """For one table the lattice points of each unit vector, then those of its pushes towards the nearest walls."""
     rng = np.random.default_rng([SEED, number, vectors.shape[1]])
-    points = vectors @ rng.normal(scale=SCALE, size=(vectors.shape[1], 8)) + rng.random(8)
-    home = decode_e8(points)
-    off, row = points - home, np.arange(len(points))
+    width = 8 * fine.points
+    places = vectors @ rng.normal(scale=fine.scale, size=(vectors.shape[1], width)) + rng.random(width)
+
+    def decode(x: np.ndarray) -> np.ndarray:
+        return decode_e8(x.reshape(-1, 8)).reshape(-1, width)
+
+    home = decode(places)
+    off, row = places - home, np.arange(len(places))
     found = [home]
     for axis in np.argsort(-np.abs(off), axis=1)[:, :PROBES].T:
-        pushed = points.copy()
+        pushed = places.copy()
         pushed[row, axis] += 0.35 * np.where(off[row, axis] >= 0, 1, -1)
-        found.append(decode_e8(pushed))
+        found.append(decode(pushed))
     return found
 
 
@@ -63,35 +84,44 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(cell, vec_id, vector) for each table and probe; a cell's name holds table, dimension and point."""
-    for batch in batches:
-        sizes = np.array([len(x) for x in batch.column(1)])
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            unit = _matrix(part.column(1))
-            for number in range(TABLES):
-                for points in cells(unit, number):
-                    names = (2 * points).astype(np.int16)
-                    head = np.tile(np.array([number, size], dtype=np.int32).view(np.int16), (len(names), 1))
-                    raw = np.hstack([head, names]).tobytes()
-                    cell = pa.array([raw[i : i + 24] for i in range(0, len(raw), 24)], pa.binary())
-                    yield pa.RecordBatch.from_arrays([cell, *part.columns], names=["cell", "vec_id", "vector"])
+def _hashed(fine: Fineness) -> Callable:
+    """(cell, vec_id, vector) for each cell that a vector looks into; its name holds table, dimension and points."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(x) for x in batch.column(1)])
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                unit = _matrix(part.column(1))
+                for number in range(fine.tables):
+                    found = cells(unit, number, fine)
+                    for i, points in enumerate(found):
+                        new = np.all([(points != earlier).any(axis=1) for earlier in found[:i]], axis=0) | np.zeros(len(points), dtype=bool)
+                        names = (2 * points[new]).astype(np.int16)
+                        head = np.tile(np.array([number, size], dtype=np.int32).view(np.int16), (len(names), 1))
+                        raw, width = np.hstack([head, names]).tobytes(), 8 + 16 * fine.points
+                        cell = pa.array([raw[i : i + width] for i in range(0, len(raw), width)], pa.binary())
+                        yield pa.RecordBatch.from_arrays([cell, *part.filter(pa.array(new)).columns], names=["cell", "vec_id", "vector"])
+
+    return run
 
 
 def in_blocks(rows: DataFrame, key: str, block: int = BLOCK) -> DataFrame:
     """Lists of members such that any two rows with an equal key meet, each of some 2 blocks at most.
 
-    A key with more rows is dealt into blocks, and each pair of blocks is one list;
-    `left` tells the two apart and is true for all members of a block with itself.
+    A key with more rows is dealt into blocks, and each pair of blocks is one list, so
+    that one key's rows spread over many tasks; `left` tells the two blocks apart and is
+    true for all members of a block with itself.
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key, F.ceil(F.col("n") / block).alias("blocks"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = rows.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).withColumn("other", others)
+    sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")).where("blocks > 1")
+    dealt = rows.join(saved(sizes, "lattice-large"), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    keys = [F.col(key), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    member = F.struct("vec_id", "vector", "copies", (F.col("own") <= F.col("other")).alias("left")).alias("member")
     return (
-        dealt.groupBy(key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("vec_id", "vector", "copies", (F.col("own") <= F.col("other")).alias("left"))).alias("members"))
-        .where(F.size("members") > 1)
+        dealt.select(*keys, member).repartition(key, "low", "high")
+        .groupBy(key, "low", "high").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
     )
 
 
@@ -138,7 +168,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
 
     Equal vectors are compared once and count as links of each other. Vectors that
     are NULL, empty or zero, or hold NULL, NaN or infinite components, link with
-    nothing and are their own component. Vectors of different length never link.
+    nothing and are their own component. Vectors of different length never link. Repeated
+    rows are vectors of their own, but rows that share an id stand for one node of the links.
     """
     x = F.col("embedding")
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
@@ -147,8 +178,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     classes = saved(equal.withColumnRenamed("first_id", "vec_id"), "lattice-classes")
 
     kind = classes.schema["vector"].dataType.simpleString()
-    hashed = classes.select("vec_id", "vector").mapInArrow(_hashed, f"cell binary, vec_id long, vector {kind}")
-    hashed = saved(hashed.dropDuplicates(["cell", "vec_id"]).withColumn("copies", F.lit(1)), "lattice-cells")
+    size = classes.count()
+    fine = next(fine for most, fine in FINENESS.items() if size <= most)
+    hashed = classes.select("vec_id", "vector").mapInArrow(_hashed(fine), f"cell binary, vec_id long, vector {kind}")
+    hashed = saved(hashed.withColumns({"cell": F.xxhash64("cell"), "copies": F.lit(1)}), "lattice-cells")
     links = in_blocks(hashed, "cell").select("members").mapInArrow(_compared(least, _stars), "a long, b long")
     roots = saved(components(links), "lattice-roots")
 
