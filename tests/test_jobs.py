@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import math
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -18,8 +19,8 @@ from tillwise.operators.events import dedupe_events
 from tillwise.operators.warehouse import RowCountMismatch
 from tillwise.plans import classifiers, customers, features, labels, warehouse
 from tillwise.schemas import EVENT_SCHEMA, FEATURES
-from tillwise.sources.files import export_csv, export_lines, load_directory
-from tillwise.sources.store import TableStore
+from tillwise.sources.database import Database
+from tillwise.sources.files import LANDED, export_csv, export_lines, load_directory
 from tillwise.streaming import jobs
 
 HEADER = "event_time,event_type,product_id,price,user_id,user_session\n"
@@ -38,57 +39,86 @@ def _line(second, kind="cart", product=1, price="2.50", user=7, session="s"):
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "warehouse"))
+def named(spark, tmp_path):
+    """Makes a database in the test's folder and returns its name."""
 
+    def make(name: str = "given") -> str:
+        full = f"{name}_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE DATABASE {full} LOCATION '{tmp_path / full}'")
+        return full
 
-def test_existing_table_stays(spark, store):
-    assert store.create_if_absent(spark.range(3), "t")
-    assert not store.create_if_absent(spark.range(9), "t")
-    assert store.read("t").count() == 3 and store.names() == ["t"]
+    return make
 
 
-def test_replacement_keeps_one_version_before_it(spark, store):
+@pytest.fixture
+def database(spark, named):
+    return Database(spark, named())
+
+
+def _tables(spark, name: str) -> list[str]:
+    return sorted(t.name for t in spark.catalog.listTables(name))
+
+
+def test_existing_table_stays(spark, database):
+    assert database.create_if_absent(spark.range(3), "t")
+    assert not database.create_if_absent(spark.range(9), "t")
+    assert database.read("t").count() == 3 and Database(spark, database.name).exists("t") and not database.exists("u")
+
+
+def test_replacement_drops_its_copy_once_it_succeeds(spark, database, tmp_path):
     for n in range(1, 5):
-        store.publish(spark.range(n), "t")
-    assert store.versions("t") == [3, 4] and store.read("t").count() == 4
-    store.snapshot("t", "copy")
-    assert store.read("copy").count() == 4
-    with pytest.raises(FileExistsError):
-        store.snapshot("t", "copy")
+        copies = []
+        database.publish(spark.range(n).withColumn(f"c{n}", F.lit(n)), "t", check=lambda staged: copies.append(_tables(spark, database.name)))
+        assert len(copies[0]) == (1 if n == 1 else 3)  # the staged rows, and the view with its own until then
+        assert len(_tables(spark, database.name)) == 2 and len(os.listdir(tmp_path / database.name)) == 1
+    assert database.read("t").count() == 4 and database.read("t").columns == ["id", "c4"]
 
 
-def test_failed_check_and_stop_leave_the_table(spark, store, monkeypatch):
-    store.publish(spark.range(2), "t")
+def test_failed_check_and_stop_leave_the_table(spark, database):
+    database.publish(spark.range(2), "t")
+    before = _tables(spark, database.name)
 
     def refuse(staged):
         raise RowCountMismatch(2, staged.count())
 
     with pytest.raises(RowCountMismatch):
-        store.publish(spark.range(5), "t", check=refuse)
-    assert sorted(os.listdir(store.root)) == ["t"]
+        database.publish(spark.range(5), "t", check=refuse)
+    assert _tables(spark, database.name) == before
 
     def stop(staged):
         raise KeyboardInterrupt  # not an error: the staged rows stay behind, as after a kill
 
     with pytest.raises(KeyboardInterrupt):
-        store.publish(spark.range(5), "t", check=stop)
-    assert store.names() == ["t"] and store.read("t").count() == 2
+        database.publish(spark.range(5), "t", check=stop)
+    assert database.read("t").count() == 2
 
 
-def test_bad_file_loads_nothing_and_a_rerun_loads_the_rest(spark, store, tmp_path):
-    landing = str(tmp_path / "landing")
+def test_bad_file_loads_nothing_and_a_rerun_loads_the_rest(spark, database, tmp_path):
+    landing = str(tmp_path / "landing.csv")  # a name like that of a landed file
     _write(f"{landing}/data_2022_oct.csv", HEADER + _line(1) + _line(1) + _line(None, price=""))
     _write(f"{landing}/data_2022_nov.csv", HEADER + _line(1) + _line(2, product="many"))
-    with pytest.raises(Exception):
-        load_directory(spark, landing, store).collect()
-    assert "data_2022_nov" not in store.names()
+    _write(f"{landing}/Data 20+%1.csv/part-0.csv", HEADER + _line(4))
+    _write(f"{landing}/notes.txt", "not an event file")
+    _write(f"{landing}/older/data_2021_oct.csv", HEADER + _line(4))
+    with pytest.raises(ValueError, match="data_2022_nov$"):
+        load_directory(spark, landing, database)
+    assert {r[0] for r in database.read(LANDED).select("table_name").distinct().collect()} == {"data_2022_oct", "Data 20+%1"}
     _write(f"{landing}/data_2022_nov.csv", HEADER + _line(1))
-    got = {r.table_name: r.n_rows for r in load_directory(spark, landing, store).collect()}
-    assert got == {"data_2022_oct": 3, "data_2022_nov": 1}
+    _write(f"{landing}/data_2022_oct.csv", HEADER + _line(1))  # landed anew, but its rows are loaded
+    for _ in range(2):
+        got = {r.table_name: r.n_rows for r in load_directory(spark, landing, database).collect()}
+        assert got == {"data_2022_oct": 3, "data_2022_nov": 1, "Data 20+%1": 1}
+
+
+def test_many_files_are_one_scan(spark, database, tmp_path):
+    for n in range(40):
+        _write(f"{tmp_path}/landing/data_20{n}.csv", HEADER + _line(n))
+    load_directory(spark, f"{tmp_path}/landing", database)
+    union = warehouse.union_monthly(database)
+    assert union.count() == 40 and union._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
-def test_warehouse_build_and_rerun_after_each_step(spark, tmp_path, monkeypatch):
+def test_warehouse_build_and_rerun_after_each_step(spark, named, tmp_path, monkeypatch):
     landing, items = str(tmp_path / "landing"), str(tmp_path / "items.csv")
     _write(f"{landing}/data_2022_oct.csv", HEADER + _line(1) + _line(1) + _line(2) + _line(9, product=3) + _line(None) + _line(None))
     _write(f"{landing}/data_2022_nov.csv", HEADER + _line(3) + _line(20, product=2))
@@ -100,25 +130,26 @@ def test_warehouse_build_and_rerun_after_each_step(spark, tmp_path, monkeypatch)
         rows = warehouse.warehouse_build_from_landing(spark, landing, items, folder).collect()
         got = [(r.product_id, r.event_time and r.event_time.second, r.category_id, r.category_code, r.brand) for r in rows]
         assert len(got) == len(want) and set(got) == want
-        return TableStore(spark, folder).names()
+        assert len(_tables(spark, folder)) <= 7
 
-    whole = build(str(tmp_path / "whole"))
-    assert build(str(tmp_path / "whole")) == whole
-    for n, step in enumerate(["union_monthly", "dedupe_fact_table", "enrich_fact_table"]):
-        folder = str(tmp_path / f"stopped{n}")
+    whole = named()
+    build(whole)
+    build(whole)
+    for step in ["union_monthly", "dedupe_fact_table", "enrich_fact_table"]:
+        folder = named()
         with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
             patched.setattr(warehouse, step, lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
             warehouse.warehouse_build_from_landing(spark, landing, items, folder)
-        assert build(folder) == whole
+        build(folder)
 
 
-def test_enrichment_that_changes_the_row_count_fails(spark, store, monkeypatch):
+def test_enrichment_that_changes_the_row_count_fails(spark, database, monkeypatch):
     events = spark.createDataFrame([(dt.datetime(2022, 10, 1), "cart", 1, 1.0, 1, "s")], EVENT_SCHEMA)
-    store.publish(events, warehouse.FACT)
+    database.publish(events, warehouse.FACT)
     monkeypatch.setattr(warehouse, "enrich_events", lambda fact, items: fact.union(fact))
     with pytest.raises(RowCountMismatch):
-        warehouse.enrich_fact_table(store, None)
-    assert store.read(warehouse.FACT).count() == 1
+        warehouse.enrich_fact_table(database, None)
+    assert database.read(warehouse.FACT).count() == 1
 
 
 def test_streams_take_late_rows_restarts_and_repeated_batches(spark, tmp_path):

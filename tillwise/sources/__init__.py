@@ -1 +1 @@
-"""Sources and sinks: Parquet tables, CSV landing files, label files and a table store."""
+"""Sources and sinks: Parquet tables, CSV landing files, label files and catalog tables."""

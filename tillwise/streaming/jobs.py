@@ -17,7 +17,6 @@ from tillwise.operators.events import PURCHASE, event_times, surviving_events
 from tillwise.operators.items import collapse_items
 from tillwise.schemas import EVENT_COLUMNS, EVENT_KEYS, EVENT_SCHEMA, MONTHLY_PREFIX
 from tillwise.sources.files import CSV_OPTIONS
-from tillwise.sources.store import TableStore
 
 
 def event_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -71,24 +70,31 @@ def run_enrich_events(spark: SparkSession, landing_dir: str, items: DataFrame, w
     return spark.read.parquet(f"{work_dir}/enriched")
 
 
-def _publisher(store: TableStore, name: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish(batch, name)
+def _logger(path: str, partition: str | None = None):
+    """Appends each micro-batch's rows to a log, with its number: a batch run twice only repeats its entries."""
 
-    return publish
+    def log(batch: DataFrame, batch_id: int) -> None:
+        writer = batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append")
+        (writer.partitionBy(partition) if partition else writer).parquet(path)
+
+    return log
+
+
+def latest(log: DataFrame, *keys: str) -> DataFrame:
+    """The last entry of each key of a log."""
+    values = [c for c in log.columns if c not in {*keys, "batch"}]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(*keys, "last.*")
 
 
 def run_event_type_counts(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Running rows per (source file, exact event type); NULL types are not counted.
 
-    The state holds one count per (file, type); each micro-batch replaces the
-    published table atomically with the complete counts.
+    The state holds one count per (file, type), and each micro-batch logs those it changed.
     """
     stream = event_file_stream(spark, landing_dir).where(F.col("event_type").isNotNull())
     counts = stream.groupBy("source_file", "event_type").agg(F.count(F.lit(1)).alias("n"))
-    store = TableStore(spark, work_dir)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_publisher(store, "type_counts")), f"{work_dir}/_checkpoint_types")
-    return store.read("type_counts")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_logger(f"{work_dir}/type_counts")), f"{work_dir}/_checkpoint_types")
+    return latest(spark.read.parquet(f"{work_dir}/type_counts"), "source_file", "event_type")
 
 
 def run_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -96,27 +102,32 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
 
     The streaming state is one row per (day, buyer) with its purchase count
     and exact revenue, so late rows update their own day and distinct buyers
-    stay exact. Each micro-batch rolls the state up per day and replaces the
-    published table.
+    stay exact. Each micro-batch logs the buyers it changed in partitions by day, and
+    sums up anew only the days that it touched.
     """
     stream = event_file_stream(spark, landing_dir)
     buys = stream.where((F.col("event_type") == PURCHASE) & F.col("event_time").isNotNull())
     per_buyer = buys.groupBy(utc_date("event_time").alias("event_date"), "user_id").agg(
         F.count(F.lit(1)).alias("n"), price_sum("price").alias("revenue")
     )
-    store = TableStore(spark, work_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        daily = batch.groupBy("event_date").agg(
+    log_buyers, log_days = _logger(f"{work_dir}/buyers", "event_date"), _logger(f"{work_dir}/days")
+
+    def sum_up(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        log_buyers(batch, batch_id)
+        touched = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        batch.unpersist()
+        buyers = spark.read.parquet(f"{work_dir}/buyers").where(F.col("event_date").isin(touched))
+        daily = latest(buyers, "event_date", "user_id").groupBy("event_date").agg(
             F.sum("n").cast("long").alias("n_purchases"),
             F.sum("revenue").cast("double").alias("revenue"),
             F.count("user_id").cast("long").alias("buyers"),
         )
-        daily = daily.withColumn("average_spent", F.try_divide(F.col("revenue"), F.col("buyers")))
-        store.publish(daily, "daily_sales")
+        log_days(daily, batch_id)
 
-    _run(per_buyer.writeStream.outputMode("complete").foreachBatch(publish), f"{work_dir}/_checkpoint_daily")
-    return store.read("daily_sales")
+    _run(per_buyer.writeStream.outputMode("update").foreachBatch(sum_up), f"{work_dir}/_checkpoint_daily")
+    days = latest(spark.read.parquet(f"{work_dir}/days"), "event_date")
+    return days.withColumn("average_spent", F.try_divide(F.col("revenue"), F.col("buyers")))
 
 
 def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0) -> DataFrame:
@@ -131,13 +142,9 @@ def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tole
     untimed = rows.where(F.col("event_time").isNull())
     _run(untimed.writeStream.format("parquet").option("path", f"{work_dir}/untimed"), f"{work_dir}/_checkpoint_untimed")
 
-    def log_hours(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{work_dir}/hours")
-
     hours = event_times(rows.where(F.col("event_time").isNotNull()), tolerance_seconds=tolerance_seconds)
-    _run(hours.writeStream.outputMode("update").foreachBatch(log_hours), f"{work_dir}/_checkpoint_hours")
+    _run(hours.writeStream.outputMode("update").foreachBatch(_logger(f"{work_dir}/hours")), f"{work_dir}/_checkpoint_hours")
 
-    logged = spark.read.parquet(f"{work_dir}/hours")
-    latest = logged.groupBy(*EVENT_KEYS, "bucket").agg(F.max_by(F.struct("times", "later"), "batch").alias("last"))
-    kept = surviving_events(latest.select(*EVENT_KEYS, "last.*"), tolerance_seconds=tolerance_seconds)
+    hours = latest(spark.read.parquet(f"{work_dir}/hours"), *EVENT_KEYS, "bucket")
+    kept = surviving_events(hours, tolerance_seconds=tolerance_seconds)
     return kept.select(*EVENT_COLUMNS).unionByName(spark.read.schema(EVENT_SCHEMA).parquet(f"{work_dir}/untimed"))
