@@ -19,10 +19,10 @@ from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.rows import table
+from tillwise.llm.rows import saved, table
 from tillwise.llm.texts import add_columns
 
 #: Kinds in the order in which spans with an equal start are listed.
@@ -160,7 +160,11 @@ def own_words(text: str) -> set[str]:
 
 
 def learn_words(docs: DataFrame, size: int = WORDS) -> list[str]:
-    """The words found in most documents, from all texts, most frequent first; ties go by the word."""
+    """The words found in most documents, from all texts, most frequent first; ties go by the word.
+
+    At most `size` words: of those that as many documents hold, all are taken or none, so
+    that no more than the result leaves Spark.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
@@ -177,7 +181,11 @@ def learn_words(docs: DataFrame, size: int = WORDS) -> list[str]:
         yield counted()
 
     counts = docs.select("text").dropna().mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = saved(counts, "secret-words")
+    upto = F.sum("words").over(Window.orderBy(F.desc("n")))  # one row per number of documents
+    least = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("upto", upto).where(F.col("upto") <= size).agg(F.min("n")).first()[0]
+    found = counts.where(F.col("n") >= F.lit(least)).collect()
+    return [r.word for r in sorted(found, key=lambda r: (-r.n, r.word))]
 
 
 def find_secrets(text: str, guesser: Guesser, strong_bits: float = STRONG_BITS) -> Iterator[tuple[str, int, int]]:
