@@ -51,7 +51,7 @@ def test_components_equal_numpy(spark):
 
 def test_tables_without_spread(spark):
     same = spark.createDataFrame([(1, [1.0, 2.0], "a"), (2, [1.0, 2.0], "b")], SCHEMA)
-    assert [tuple(r) for r in whitening.whiten(same, keep=("vec_id", "embedding")).collect()] == [(i, [1.0, 2.0], 1, 0, [], [], 0.0) for i in (1, 2)]
+    assert sorted(tuple(r) for r in whitening.whiten(same, keep=("vec_id", "embedding")).collect()) == [(i, [1.0, 2.0], 1, 0, [], [], 0.0) for i in (1, 2)]
     empty = whitening.whiten(same.limit(0))
     assert empty.count() == 0 and empty.columns == whitening.whiten(same).columns
     huge = spark.createDataFrame([(1, [3e38, 0.0], ""), (2, [-3e38, 0.0], "")], SCHEMA)
