@@ -191,6 +191,22 @@ def test_streams_take_late_rows_restarts_and_repeated_batches(spark, tmp_path):
     assert rows_of_spark(jobs.run_dedupe_events(spark, landing, f"{work}/kept")) == rows_of_spark(dedupe_events(found["fact"]))
 
 
+def test_folded_log_reads_as_a_whole_one(spark, tmp_path):
+    path, read = str(tmp_path / "log"), []
+    keys, want = [1, 2, None, 4], {}
+    for batch, changed in enumerate([keys, keys[:1], keys[1:3], keys, keys[:2]]):
+        rows = [(k, 10 * batch + i, batch) for i, k in enumerate(changed)]
+        want.update({k: v for k, v, _ in rows})
+        spark.createDataFrame(rows, "k int, v int, batch long").write.mode("append").parquet(path)
+        for _ in range(2):  # the second time nothing is new
+            found = jobs.folded(spark, path, "k")
+            assert sorted(map(tuple, found.collect()), key=str) == sorted(want.items(), key=str)
+        read.append(len(jobs._folds(spark, path)))
+    assert read == [1, 1, 1, 2, 2]  # a fold of four entries lasts until more than four are newer
+    spark.createDataFrame([(9, 9)], "k int, v int").write.parquet(f"{path}_folded/stopped")  # an unfinished fold
+    assert jobs.folded(spark, path, "k").count() == 4
+
+
 def test_label_files_keep_line_positions(spark, tmp_path):
     lines = [f"Raider {n}\t" if n % 3 else "" for n in range(5000)]
     _write(str(tmp_path / "truth.txt"), "\n".join(lines) + "\n")

@@ -8,6 +8,9 @@ checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +89,40 @@ def latest(log: DataFrame, *keys: str) -> DataFrame:
     return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(*keys, "last.*")
 
 
+def _folds(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """The finished folds of a log: up to which batch, how many entries, and where."""
+    try:
+        return [tuple(r) for r in spark.read.parquet(f"{path}_folds").select("batch", "n", "folder").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def folded(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    """The last entry of each key of a log, as `latest`, without reading the whole log each time.
+
+    A fold is a table of the last entries up to some batch; only later entries are read
+    beside it. Once these outnumber it, a new fold is written. So a run reads less than
+    twice what the newest fold holds, and all folds take no more room than the log. A
+    fold counts only when it is complete, so a stopped run leaves nothing half done.
+    """
+    log = spark.read.parquet(path)
+    upto, size, folder = max(_folds(spark, path), default=(-1, 0, None))
+    newer = log.where(F.col("batch") > upto)
+    n, last = newer.agg(F.count(F.lit(1)), F.max("batch")).first()
+    if folder:
+        newer = newer.unionByName(spark.read.schema(log.schema).parquet(folder))
+    entries = latest(newer, *keys)
+    if n <= size:
+        return entries
+    folder = f"{path}_folded/{uuid.uuid4().hex}"
+    entries.withColumn("batch", F.lit(last)).write.parquet(folder)
+    whole = spark.read.schema(log.schema).parquet(folder)
+    spark.createDataFrame([(last, whole.count(), folder)], "batch long, n long, folder string").write.mode("append").parquet(f"{path}_folds")
+    return whole.drop("batch")
+
+
 def run_event_type_counts(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Running rows per (source file, exact event type); NULL types are not counted.
 
@@ -145,6 +182,6 @@ def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tole
     hours = event_times(rows.where(F.col("event_time").isNotNull()), tolerance_seconds=tolerance_seconds)
     _run(hours.writeStream.outputMode("update").foreachBatch(_logger(f"{work_dir}/hours")), f"{work_dir}/_checkpoint_hours")
 
-    hours = latest(spark.read.parquet(f"{work_dir}/hours"), *EVENT_KEYS, "bucket")
+    hours = folded(spark, f"{work_dir}/hours", *EVENT_KEYS, "bucket")
     kept = surviving_events(hours, tolerance_seconds=tolerance_seconds)
     return kept.select(*EVENT_COLUMNS).unionByName(spark.read.schema(EVENT_SCHEMA).parquet(f"{work_dir}/untimed"))
