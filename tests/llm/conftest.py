@@ -34,7 +34,7 @@ def clashing(docs):
     """The documents with extra columns named like those that operators add."""
     from pyspark.sql import functions as F
 
-    names = "size shard slot before draw lang_pred score fingerprint component_id target copies ids secrets distance kind words a b".split()
+    names = "size shard slot before draw lang_pred score fingerprint component_id target copies ids secrets distance kind words a b _key _lang _fit _clean".split()
     return docs.withColumns({n: F.lit("given") for n in names})
 
 

@@ -12,6 +12,8 @@ def test_stages_take_odd_rows(spark, docs, clashing, no_docs):
             before, kept = kept, stage(spark, kept, "")
             if name != "tokens":
                 assert kept.schema.names == before.schema.names
+                given = set(kept.schema.names) - set(docs.columns)
+                assert kept.where(" OR ".join([f"{c} != 'given'" for c in given] or ["false"])).count() == 0
         assert kept.count() == 0 or kept.agg(F.min("n_tokens")).first()[0] > 0
 
 

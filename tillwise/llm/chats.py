@@ -58,11 +58,16 @@ def render_chats(turns: DataFrame) -> DataFrame:
 
     Turns sort by number, those without one last; exact repeats of a turn row count
     once. A NULL role reads `unknown`, a NULL text is empty, and turns without a
-    conversation id belong to none and are left out. Tags inside a text are broken
-    up, so that no text can pose as a turn.
+    conversation id belong to none and are left out. Tags inside a text or a role are
+    broken up, and a role is one line, so that neither can pose as a turn. Other columns
+    are ignored.
     """
+    def harmless(value):
+        return F.replace(value, F.lit("<|im_"), F.lit("<| im_"))
+
     def tagged(t):
-        return F.concat(F.lit("<|im_start|>"), t["role"], F.lit("\n"), F.replace(t["text"], F.lit("<|im_"), F.lit("<| im_")), F.lit("<|im_end|>\n"))
+        role = F.translate(harmless(t["role"]), "\r\n", "  ")
+        return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), harmless(t["text"]), F.lit("<|im_end|>\n"))
 
     whole = _hashed(turns).join(maximal_conversations(turns), "conv_id")
     ordered = F.array_sort(F.collect_set(F.struct(*[F.coalesce("turn", F.lit(0)).alias("turn") if c == "turn" else F.col(c) for c in TURN], "role", "text")))

@@ -25,6 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, followed by as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def unit_hash(*cols: Column | str) -> Column:
     """A number in [0, 1) that depends on nothing but the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(2**53))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.rows import saved, table
+from tillwise.llm.rows import saved, table, unused
 from tillwise.llm.texts import add_columns
 
 #: Kinds in the order in which spans with an equal start are listed.
@@ -241,8 +241,9 @@ def redact(docs: DataFrame, mark: str = "[secret]", words: list[str] | None = No
 
         return clean
 
-    cleaned = add_columns(docs, "text", "_clean string", prepare)
-    text = F.when(F.col("text").isNotNull(), F.col("_clean"))
+    added = unused(docs, "_clean")
+    cleaned = add_columns(docs, "text", f"{added} string", prepare)
+    text = F.when(F.col("text").isNotNull(), F.col(added))
     changes = {"text": text} | ({"n_chars": F.when(F.col("n_chars").isNotNull(), F.length(text)).cast("long")} if "n_chars" in docs.columns else {})
     return cleaned.withColumns(changes).select(*docs.columns)
 

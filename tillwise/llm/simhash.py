@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.graph import components
-from tillwise.llm.rows import saved, table
+from tillwise.llm.rows import saved, table, unused
 from tillwise.llm.texts import add_columns, shingles
 
 SEED = 42
@@ -132,10 +132,10 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def one_of_each_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near copies: of each group the smallest doc_id stays, whole."""
-    key = F.struct(F.col("doc_id"), F.md5(F.coalesce("text", F.lit(""))))  # tells repeated or missing ids apart
-    keyed = docs.withColumn("_key", key)
-    kept = simhash_groups(keyed, "_key", "text", width, max_bits).select(F.col("component_id").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.md5(F.coalesce("text", F.lit("")))))  # tells repeated or missing ids apart
+    kept = simhash_groups(keyed, key, "text", width, max_bits).select(F.col("component_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
