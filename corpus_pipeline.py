@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import byte_bpe, languages, mixing, secret_spans, simhash
-from tillwise.llm.rows import saved, table
+from tillwise.llm.rows import saved, table, unused
 
 #: Text that fits its language less than this share of the language's lowest usual fit is in none of the languages.
 LEAST_SHARE = 0.7
 
 
 def least_fits(found: DataFrame, profiles: dict) -> dict[str, float]:
-    """Per language the least fit of its texts, from labelled rows of (lang, _lang, _fit).
+    """Per language the least fit of its texts, from rows of (lang, found, fit).
 
     The lowest usual fit is the one that 99% of a language's labelled texts exceed. Where
     these are too few to fill a profile, other good texts fit it less, so less is asked.
     """
-    usual = found.where("lang = _lang").groupBy("lang").agg(F.percentile_approx("_fit", F.lit(0.01), F.lit(1000)).alias("fit"))
+    usual = found.where("lang = found").groupBy("lang").agg(F.percentile_approx("fit", F.lit(0.01), F.lit(1000)).alias("fit"))
     return {r.lang: LEAST_SHARE * r.fit * len(profiles[r.lang]) / languages.PROFILE for r in usual.collect()}
 
 
@@ -34,12 +34,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = languages.learn_profiles(docs)
     if not profiles:
         return docs
-    found = saved(languages.identify(docs, profiles, to=("_lang", "_fit")), "corpus-fits")
+    names = unused(docs, "_lang"), unused(docs, "_fit")
+    judged = saved(languages.identify(docs, profiles, to=names), "corpus-fits")
+    found, fit = map(F.col, names)
     least = F.lit(0.0)
-    for lang, fit in least_fits(found, profiles).items():
-        least = F.when(F.col("_lang") == lang, fit).otherwise(least)
-    found = found.where((F.col("_lang") != languages.UNKNOWN) & (F.col("_fit") >= least))
-    return found.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
+    for lang, bound in least_fits(judged.select("lang", found.alias("found"), fit.alias("fit")), profiles).items():
+        least = F.when(found == lang, bound).otherwise(least)
+    known = judged.where((found != languages.UNKNOWN) & (fit >= least))
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
