@@ -193,6 +193,15 @@ def test_exact_knn_matches_brute_force(spark):
     assert len(found & {(q, t) for q, ranked in got.items() for _, t in ranked}) >= 0.8 * len(found)
 
 
+def test_exact_search_shuffles_neighbours_but_no_rows(spark):
+    """Rows are compared where their blocks are read: only what was found is shuffled, whatever the number of blocks."""
+    rows = spark.range(300).select("id", F.lit("Raider").alias("label"), (F.col("id") % 17).cast("double").alias("a"), F.lit(1e200).alias("b"))
+    nn = neighbours.nearest_neighbours(rows, rows, ["a", "b"], 2, train_id="id", query_id="id", block_rows=30)
+    exchanges = [line for line in nn._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "qid" in exchanges[0]
+    assert {(r.id, r.neighbour_id) for r in nn.collect()} == {(i, i % 17 + 17 * n) for i in range(300) for n in range(2)}
+
+
 def test_knn_ties_and_missing_values(spark):
     names = ", ".join(f"{c} double" for c in FEATURES)
     rows = [(i, "Raider" if i < 4 else "Vanguard", *[float(i // 4)] * 30) for i in range(12)]
