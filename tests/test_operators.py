@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import micros_of, rounded_age_months, with_calendar_age
 from tillwise.operators import classifiers, evaluation, features, items, linalg, neighbours, sales, segments, stats
 from tillwise.operators.rfm import rfm_features
-from tillwise.operators.events import dedupe_events
+from tillwise.operators.events import count_distinct, dedupe_events
 from tillwise.schemas import EVENT_SCHEMA, FEATURES
 
 T0 = dt.datetime(2022, 11, 1, 12, 0, 0)
@@ -193,6 +193,11 @@ def test_exact_knn_matches_brute_force(spark):
     assert len(found & {(q, t) for q, ranked in got.items() for _, t in ranked}) >= 0.8 * len(found)
 
 
+def test_counting_different_rows_shuffles_no_text(spark):
+    rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, None), (None, None, None)], "a string, b string, c double")
+    assert count_distinct(rows) == rows.distinct().count() == 3
+
+
 def test_exact_search_shuffles_neighbours_but_no_rows(spark):
     """Rows are compared where their blocks are read: only what was found is shuffled, whatever the number of blocks."""
     rows = spark.range(300).select("id", F.lit("Raider").alias("label"), (F.col("id") % 17).cast("double").alias("a"), F.lit(1e200).alias("b"))
