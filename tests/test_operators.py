@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import micros_of, rounded_age_months, with_calendar_age
-from tillwise.operators import classifiers, evaluation, features, items, linalg, neighbours, sales, segments, stats
+from tillwise.operators import classifiers, evaluation, features, items, linalg, neighbours, sales, segments, stats, trees
 from tillwise.operators.rfm import rfm_features
 from tillwise.operators.events import count_distinct, dedupe_events
 from tillwise.schemas import EVENT_SCHEMA, FEATURES
@@ -287,6 +287,18 @@ def test_tree_learns_training_rows(spark):
     assert hits >= 0.95 * 400
 
 
+@pytest.mark.parametrize("cell_rows", [trees.CELL_ROWS, 500])
+def test_only_the_top_of_a_tree_takes_histograms(spark, monkeypatch, cell_rows):
+    """Random labels need hundreds of nodes; a shallow tree of the whole table is enough to grow them in its cells."""
+    monkeypatch.setattr(trees, "CELL_ROWS", cell_rows)
+    rng = np.random.default_rng(4)
+    rows = [(*map(float, x), bool(rng.random() < 0.1)) for x in rng.normal(size=(1500, 3))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y boolean")
+    tree = trees.fit_tree(df, ["a", "b", "c"], F.col("y"))
+    assert tree.top.depth <= (5 if cell_rows > 1500 else 20) and len(tree.feature) > 200
+    assert tree.add_leaf(df).where(F.col("leaf.positive") != F.col("y")).count() <= 0.05 * len(rows)
+
+
 def test_untimed_buyers_have_no_age_and_no_segment(spark):
     # made-up purchases: buyer 3 has only untimed ones
     rows = [("purchase", u, 10.0 * u, dt.datetime(2023, 1, u)) for u in range(1, 13) if u != 3] + [("purchase", 3, 5.0, None)] * 2
