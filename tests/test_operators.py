@@ -207,6 +207,13 @@ def test_exact_search_shuffles_neighbours_but_no_rows(spark):
     assert {(r.id, r.neighbour_id) for r in nn.collect()} == {(i, i % 17 + 17 * n) for i in range(300) for n in range(2)}
 
 
+def test_exact_search_hands_on_each_query_once(spark, monkeypatch):
+    """However many rows a search compares, a query is not found anew for each part of the training rows."""
+    monkeypatch.setattr(neighbours, "SEEN_ROWS", 50)
+    rows = spark.range(300).select("id", F.lit("Raider").alias("label"), F.array(F.col("id").cast("double")).alias("x"))
+    assert neighbours._search_all(rows, 300, rows, 3, 20).count() == 3 * 300
+
+
 def test_knn_ties_and_missing_values(spark):
     names = ", ".join(f"{c} double" for c in FEATURES)
     rows = [(i, "Raider" if i < 4 else "Vanguard", *[float(i // 4)] * 30) for i in range(12)]
