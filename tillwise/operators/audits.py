@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_month_text
-from tillwise.operators.events import CART, PURCHASE, REMOVE
+from tillwise.operators.events import CART, PURCHASE, REMOVE, row_hashes
 from tillwise.schemas import EVENT_COLUMNS, FEATURES
 
 MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
@@ -20,27 +20,31 @@ def audit_event_files(events: DataFrame, items: DataFrame) -> DataFrame:
     """Per event file: incomplete, mistyped, misplaced and repeated rows, and rows of unknown products.
 
     A row may count in several columns. `wrong_month` is NULL for a file that isn't named
-    after a month. Equal rows are counted per file first; what is compared across files
-    then is one entry per file and different row.
+    after a month. Rows are judged where they are read; two hashes then stand for their
+    values. Equal rows are counted per file first; what is compared across files is one
+    short entry per file and different row.
     """
-    counted = events.groupBy(*EVENT_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    files = counted.groupBy(*EVENT_COLUMNS).agg(F.collect_list(F.struct("source_file", "n")).alias("files"))
-    rows = files.select(*EVENT_COLUMNS, (F.size("files") > 1).alias("shared"), F.inline("files"))
     month = F.array_position(F.array(*map(F.lit, MONTHS)), F.regexp_extract("source_file", MONTHLY_NAME, 2))
     named = F.concat_ws("-", F.regexp_extract("source_file", MONTHLY_NAME, 1), F.lpad(month.cast("string"), 2, "0"))
-    monthly = F.col("source_file").rlike(MONTHLY_NAME)
-    misplaced = F.col("event_time").isNotNull() & (utc_month_text("event_time") != named)
+    faults = {
+        "incomplete": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in EVENT_COLUMNS]),
+        "unknown_type": ~F.col("event_type").isin("view", CART, REMOVE, PURCHASE),
+        "misplaced": F.col("event_time").isNotNull() & (utc_month_text("event_time") != named),
+    }
+    judged = events.select("source_file", *row_hashes(EVENT_COLUMNS), *[fault.alias(name) for name, fault in faults.items()])
+    counted = judged.groupBy(*judged.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = counted.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("a", "b")) > 1)
 
-    def total(condition) -> F.Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+    def total(condition: str) -> Column:
+        return F.sum(F.when(F.col(condition), F.col("n")).otherwise(0))
 
     report = rows.groupBy("source_file").agg(
         F.sum("n").alias("n_rows"),
-        total(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in EVENT_COLUMNS])).alias("incomplete"),
-        total(~F.col("event_type").isin("view", CART, REMOVE, PURCHASE)).alias("unknown_type"),
-        F.sum(F.when(monthly, F.when(misplaced, F.col("n")).otherwise(0))).alias("wrong_month"),
+        total("incomplete").alias("incomplete"),
+        total("unknown_type").alias("unknown_type"),
+        F.when(F.col("source_file").rlike(MONTHLY_NAME), total("misplaced")).alias("wrong_month"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeated"),
-        total(F.col("shared")).alias("in_other_file"),
+        total("shared").alias("in_other_file"),
     )
     known = items.select(F.col("product_id").cast("long").alias("product_id")).distinct()
     sold = events.where("product_id IS NOT NULL").groupBy("source_file", "product_id").agg(F.count(F.lit(1)).alias("n"))
