@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import weakref
 from array import array
 from collections.abc import Callable
 from itertools import islice, pairwise
@@ -26,7 +27,7 @@ from tillwise.llm.texts import add_columns
 #: How text is split before encoding: contractions, words, numbers, signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a worker remembers of split pieces and of token pairs; memory only, no effect on results.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Up to so many bytes, pieces share the last tokens of their common prefixes; longer ones keep their own.
 WORD = 100
 
@@ -59,10 +60,11 @@ class ByteBpe:
         self.endings = {token[i:] for token in ranks for i in range(len(token))}
         self.longest = max(map(len, ranks), default=0)
         self.split = regex.compile(split)
-        self.edges = Remembered(self._edges)
-        self.pairs = Remembered(self._stay_apart)
-        self.prefixes = Remembered(self._prefix)
-        self.pieces = Remembered(self._piece)
+        own = weakref.proxy(self)  # a table that held its encoder would outlive the task, until cycles are next collected
+        self.edges = Remembered(lambda rank: own._edges(rank))
+        self.pairs = Remembered(lambda pair: own._stay_apart(pair))
+        self.prefixes = Remembered(lambda data: own._prefix(data))
+        self.pieces = Remembered(lambda piece: own._piece(piece))
 
     def _edges(self, rank: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]] | None:
         """The parts that begin and that end a token while merging builds it, each with the rank that uses it up.
