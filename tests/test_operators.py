@@ -214,6 +214,25 @@ def test_exact_search_hands_on_each_query_once(spark, monkeypatch):
     assert neighbours._search_all(rows, 300, rows, 3, 20).count() == 3 * 300
 
 
+def test_search_passes_over_far_rows_and_finds_the_nearest():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(6000, 6)) + 50.0 * rng.integers(0, 3, (6000, 1))  # three clumps
+    rows[:3] = [[1e200], [1e18], [-1e18]]
+    rows = rows[neighbours._close_together(rows)]
+    queries, ids = rows[::60], np.arange(len(rows))
+    nearest, compared = neighbours.Nearest(np.arange(len(queries)), queries, 5), []
+    reached = nearest._reached
+    nearest._reached = lambda *tile: compared.append(reached(*tile)) or compared[-1]
+    for part in (ids[::6], *np.array_split(np.setdiff1d(ids, ids[::6]), 4)):
+        nearest.add(part, np.full(len(part), "Raider", dtype=object), rows[part])
+    found = nearest.table().to_pandas().sort_values(["qid", "dist2", "tid"])
+    for i, query in enumerate(queries):
+        with np.errstate(over="ignore"):
+            distance = ((rows - query) ** 2).sum(axis=1)
+        assert found.tid[found.qid == i].tolist() == np.lexsort((ids, distance))[:5].tolist()
+    assert sum(map(len, compared)) < 0.7 * len(compared) * len(queries)
+
+
 def test_knn_ties_and_missing_values(spark):
     names = ", ".join(f"{c} double" for c in FEATURES)
     rows = [(i, "Raider" if i < 4 else "Vanguard", *[float(i // 4)] * 30) for i in range(12)]
