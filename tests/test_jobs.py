@@ -185,6 +185,7 @@ def test_streams_take_late_rows_restarts_and_repeated_batches(spark, tmp_path):
     }
     assert [tuple(r) for r in found["daily"].collect()] == [(dt.date(2022, 10, 1), 4, 9.0, 2, 4.5)]
 
+    assert not (tmp_path / "work/kept/_checkpoint_hours/state").exists()  # the log alone remembers events
     hours = spark.read.parquet(f"{work}/kept/hours")
     last = hours.where(F.col("batch") == hours.agg(F.max("batch")).first()[0]).collect()
     spark.createDataFrame(last, hours.schema).write.mode("append").parquet(f"{work}/kept/hours")

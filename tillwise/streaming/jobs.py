@@ -170,18 +170,25 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
 def run_dedupe_events(spark: SparkSession, landing_dir: str, work_dir: str, tolerance_seconds: float = 1.0) -> DataFrame:
     """Remove repeats and server-lag copies from arriving fact rows, late rows included.
 
-    The state is the distinct times of equal events, one small row per event and hour
-    for as long as late rows may come, which is always. Each micro-batch logs the hours
-    it changed; the last entry of an hour counts, so a repeated batch changes nothing.
-    Rows without a time are all kept, and appended exactly once by a query of their own.
+    Each micro-batch logs the distinct times of its equal events, one small row per event
+    and hour; the log stays for as long as late rows may come, which is always. Entries of
+    an event and hour are united when the result is read, so a repeated batch changes
+    nothing. Rows without a time are all kept: a batch logs how many of each it had.
     """
+    log = _logger(f"{work_dir}/hours")
     rows = monthly_rows(event_file_stream(spark, landing_dir)).select(*EVENT_COLUMNS)
-    untimed = rows.where(F.col("event_time").isNull())
-    _run(untimed.writeStream.format("parquet").option("path", f"{work_dir}/untimed"), f"{work_dir}/_checkpoint_untimed")
 
-    hours = event_times(rows.where(F.col("event_time").isNotNull()), tolerance_seconds=tolerance_seconds)
-    _run(hours.writeStream.outputMode("update").foreachBatch(_logger(f"{work_dir}/hours")), f"{work_dir}/_checkpoint_hours")
+    def log_hours(batch: DataFrame, batch_id: int) -> None:
+        log(event_times(batch, tolerance_seconds=tolerance_seconds), batch_id)
 
-    hours = folded(spark, f"{work_dir}/hours", *EVENT_KEYS, "bucket")
+    _run(rows.writeStream.foreachBatch(log_hours), f"{work_dir}/_checkpoint_hours")
+
+    logged = spark.read.parquet(f"{work_dir}/hours")
+    timed = F.col("bucket").isNotNull()
+    hours = logged.where(timed).groupBy(*EVENT_KEYS, "bucket").agg(
+        F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"), F.min("later").alias("later")
+    )
+    untimed = logged.where(~timed).groupBy(*EVENT_KEYS, "batch").agg(F.max("n").alias("n"))
+    untimed = untimed.select(F.lit(None).cast("timestamp").alias("event_time"), *EVENT_KEYS, F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("i"))
     kept = surviving_events(hours, tolerance_seconds=tolerance_seconds)
-    return kept.select(*EVENT_COLUMNS).unionByName(spark.read.schema(EVENT_SCHEMA).parquet(f"{work_dir}/untimed"))
+    return kept.select(*EVENT_COLUMNS).unionByName(untimed.select(*EVENT_COLUMNS))
